@@ -1,0 +1,2 @@
+-- with: dim_other_tables
+SELECT id, gender, gender_desc FROM d_gender_type
