@@ -368,3 +368,115 @@ def dedup_nyc_complaints(spark: SparkSession, source_dir: str) -> DataFrame:
     nyc = _nyc(spark, source_dir)
     rows = nyc.withColumn("reported_on", mdy_date("rpt_dt"))
     return latest_per_key(rows, ["cmplnt_num"], ["reported_on"]).select(*nyc.columns, "reported_on")
+
+
+# ---- staging and loads ------------------------------------------------------
+#
+# These jobs write catalog tables.  ``database`` names an existing catalog
+# database; without one, a new database is created in the session's shared
+# checkpoint folder so that runs never collide.
+
+
+def _database(spark, database):
+    from starmart.plans.load import new_database
+
+    return database or new_database(spark)
+
+
+def _stage_one(spark, source_dir, database, fmt):
+    from starmart.plans.load import create_star, stage_lines
+    from starmart.sources.delimited import staged
+
+    db = _database(spark, database)
+    create_star(spark, db)
+    lines = _feed_lines(spark, source_dir)
+    stage_lines(spark, lines, db, overwrite=True, feeds=[fmt])
+    return staged(lines, fmt)
+
+
+def stage_la_crime(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Stage the western feed's delivered lines; return the staged rows with their origin."""
+    from starmart.plans.feeds import LA_FEED
+
+    return _stage_one(spark, source_dir, database, LA_FEED)
+
+
+def stage_nyc_complaints(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Stage the eastern feed's delivered lines; return the staged rows with their origin."""
+    from starmart.plans.feeds import NYC_FEED
+
+    return _stage_one(spark, source_dir, database, NYC_FEED)
+
+
+def stage_zip_places(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Stage the ZIP list's delivered lines; return the staged rows with their origin."""
+    from starmart.plans.feeds import ZIP_FEED
+
+    return _stage_one(spark, source_dir, database, ZIP_FEED)
+
+
+def quarantine_feed_lines(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Stage every feed and return the lines set aside, with their reasons."""
+    from starmart.plans.feeds import REJECTS_TABLE
+    from starmart.plans.load import create_star, stage_lines
+    from starmart.sources.tables import read_table
+
+    db = _database(spark, database)
+    create_star(spark, db)
+    stage_lines(spark, _feed_lines(spark, source_dir), db, overwrite=True)
+    return read_table(spark, db, REJECTS_TABLE)
+
+
+def load_staging_tables(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Staging phase: parse every delivered line; rows written per staging table."""
+    from starmart.plans.load import create_star, stage_lines
+
+    db = _database(spark, database)
+    create_star(spark, db)
+    return stage_lines(spark, _feed_lines(spark, source_dir), db, overwrite=True)
+
+
+def create_star_tables(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Create the eleven tables (staging layouts from the feed tables' schemas) and describe them."""
+    from starmart.plans.load import create_star
+    from starmart.plans.schemas import ALL_TABLES, STAR_TABLES
+    from starmart.sources.tables import describe_tables
+
+    db = _database(spark, database)
+    layouts = {}
+    for table, source in (
+        ("staging_la_crime", "la_crime_reports"),
+        ("staging_nyc_crime", "nyc_complaints"),
+        ("staging_us_cities", "zip_places"),
+    ):
+        schema = read_source(spark, source_dir, source).schema
+        layouts[table] = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    create_star(spark, db, layouts)
+    order = [*STAR_TABLES, *[t for t in ALL_TABLES if t not in STAR_TABLES]]
+    return describe_tables(spark, db, order)
+
+
+def load_star_drop(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Full reload from delivered lines: drop, create, stage, dimensions, fact; row counts."""
+    from starmart.plans.load import load_star
+
+    return load_star(spark, _feed_lines(spark, source_dir), _database(spark, database), mode="drop")
+
+
+def daily_incremental_load(
+    spark: SparkSession, source_dir: str, database: str | None = None, run_date=None
+) -> DataFrame:
+    """Daily run for ``run_date`` (default: the latest day any file arrived)."""
+    from starmart.plans.load import daily_load
+
+    lines = _feed_lines(spark, source_dir)
+    if run_date is None:
+        run_date = lines.agg(F.max(F.to_date("received_at"))).first()[0]
+    return daily_load(spark, lines, _database(spark, database), run_date)
+
+
+def merge_delivered_reports(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Upsert delivered western-feed lines into the current-reports table."""
+    from starmart.plans.load import current_reports
+
+    return current_reports(spark, _feed_lines(spark, source_dir), _database(spark, database))

@@ -47,32 +47,32 @@ def feed_of(file_name: str | Column = "file_name") -> Column:
     return F.regexp_extract(c, r"^landing/([^/]+)/", 1)
 
 
-def split_fields(line: Column, fmt: FeedFormat) -> Column:
-    """The raw fields of a line, quotes still in place."""
-    if not fmt.quoted:
-        return F.split(line, _regex_literal(fmt.separator), -1)
+def raw_fields(line: Column, fmt: FeedFormat) -> Column:
+    """All fields of a line as a struct of text, parsed by Spark's CSV reader.
+
+    Quoted feeds use double quotes with doubled-quote escapes; unquoted feeds
+    treat quotes as ordinary characters.  Empty fields come back NULL.
+    """
+    schema = ", ".join(f"`_c{i}` string" for i in range(len(fmt.columns)))
+    options = {"sep": fmt.separator, "mode": "PERMISSIVE"}
+    if fmt.quoted:
+        options.update({"quote": '"', "escape": '"'})
+    else:
+        options.update({"quote": "\u0000", "escape": "\u0000"})
+    return F.from_csv(line, schema, options)
+
+
+def field_count(line: Column, fmt: FeedFormat) -> Column:
+    """Number of fields: separators outside quoted sections, plus one."""
     sep = _regex_literal(fmt.separator)
-    field = r'("(?:[^"]|"")*+"|[^%s]*)' % sep
-    return F.regexp_extract_all(F.concat(F.lit(fmt.separator), line), F.lit(sep + field), 1)
+    text = F.regexp_replace(line, '"[^"]*"', "") if fmt.quoted else line
+    return F.size(F.split(text, sep, -1))
 
 
 def _regex_literal(sep: str) -> str:
     return "\\" + sep if sep in r".^$*+?()[]{}|\\" else sep
 
 
-def field_value(raw: Column, quoted: bool) -> Column:
-    """Unquote a raw field; an empty field is NULL."""
-    if quoted:
-        is_quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-        text = F.when(
-            is_quoted,
-            F.regexp_replace(raw.substr(F.lit(2), F.length(raw) - 2), '""', '"'),
-        ).otherwise(raw)
-    else:
-        text = raw
-    return F.when(text != "", text)
-
-
 def quote_count(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
 
@@ -95,25 +95,37 @@ def _typed(value: Column, typ: str) -> tuple[Column, Column]:
 def classify(lines: DataFrame, fmt: FeedFormat) -> DataFrame:
     """Data lines of one feed with typed fields and a ``reason`` (NULL if good).
 
-    Output columns: the feed's columns, ``file_name``, ``line_no``, ``reason``
-    and the delivered ``line``.
+    Output columns: the feed's columns, ``file_name``, ``line_no``, ``reason``,
+    the delivered ``line`` and ``received_at`` (NULL when the lines lack it).
     """
     rows = lines.where(F.col("file_name").startswith(fmt.prefix) & (F.col("line_no") > 1))
-    raw = split_fields(F.col("line"), fmt)
-    rows = rows.select("file_name", "line_no", "line", raw.alias("_f"))
-    values = []
-    bad_type = F.lit(False)
-    n = len(fmt.columns)
+    received = (
+        F.col("received_at") if "received_at" in lines.columns else F.lit(None).cast("timestamp_ntz")
+    )
+    keep = ["file_name", "line_no", "line", "received_at"]
+    rows = rows.select(
+        "file_name",
+        "line_no",
+        "line",
+        received.alias("received_at"),
+        field_count(F.col("line"), fmt).alias("_n"),
+        (quote_count(F.col("line")) % 2 == 1).alias("_odd"),
+        raw_fields(F.col("line"), fmt).alias("_r"),
+    )
+    values, bad_type = [], F.lit(False)
     for i, (name, typ) in enumerate(fmt.columns):
-        text = field_value(F.get(F.col("_f"), i), fmt.quoted)
-        value, broken = _typed(text, typ)
+        value, broken = _typed(F.col(f"_r._c{i}"), typ)
         values.append(value.alias(name))
-        bad_type = bad_type | F.coalesce(broken, F.lit(False))
+        if typ != "string":
+            bad_type = bad_type | F.coalesce(broken, F.lit(False))
+    rows = rows.select(*keep, "_n", "_odd", bad_type.alias("_bad"), *values)
+    n = len(fmt.columns)
     reason = F.when(F.length("line") == 0, F.lit("empty"))
     if fmt.quoted:
-        reason = reason.when(quote_count(F.col("line")) % 2 == 1, F.lit("quote"))
-    reason = reason.when(F.size("_f") != n, F.lit("fields")).when(bad_type, F.lit("type"))
-    return rows.select(*values, "file_name", "line_no", reason.alias("reason"), "line")
+        reason = reason.when(F.col("_odd"), F.lit("quote"))
+    reason = reason.when(F.col("_n") != n, F.lit("fields")).when(F.col("_bad"), F.lit("type"))
+    names = [name for name, _ in fmt.columns]
+    return rows.select(*names, "file_name", "line_no", reason.alias("reason"), "line", "received_at")
 
 
 def staged(lines: DataFrame, fmt: FeedFormat) -> DataFrame:
