@@ -267,3 +267,36 @@ def complaints_by_sex(nyc: DataFrame) -> DataFrame:
         F.count("cmplnt_num").cast("long").alias("complaints")
     )
 
+
+
+def incident_points(la: DataFrame, nyc: DataFrame) -> DataFrame:
+    """Distinct point texts per source whose parts read as numbers, not both zero."""
+
+    def points(df, source, lat, lon):
+        return (
+            df.select(F.col(lat).alias("latitude"), F.col(lon).alias("longitude"))
+            .distinct()
+            .select(
+                F.lit(source).alias("crime_location"),
+                "latitude",
+                "longitude",
+                double_or_null("latitude").alias("lat"),
+                double_or_null("longitude").alias("lon"),
+            )
+            .where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~((F.col("lat") == 0) & (F.col("lon") == 0)))
+        )
+
+    return points(la, "LAX", "lat", "lon").unionByName(points(nyc, "NYC", "latitude", "longitude"))
+
+
+def nearest_zip(la: DataFrame, nyc: DataFrame, zips: DataFrame) -> DataFrame:
+    """Each incident point with its nearest ZIP centroid and the distance in km."""
+    from starmart.operators.nearest import nearest
+
+    candidates = zips.select(
+        "zip", "city", "state", double_or_null("latitude").alias("lat"), double_or_null("longitude").alias("lon")
+    ).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    found = nearest(
+        incident_points(la, nyc), ["crime_location", "latitude", "longitude"], candidates, ["zip", "city", "state"]
+    )
+    return found.select("crime_location", "latitude", "longitude", "zip", "city", "state", "distance_km")

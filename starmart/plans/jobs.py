@@ -480,3 +480,31 @@ def merge_delivered_reports(spark: SparkSession, source_dir: str, database: str
     from starmart.plans.load import current_reports
 
     return current_reports(spark, _feed_lines(spark, source_dir), _database(spark, database))
+
+
+def load_and_report(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """The report run: full reload, load check and the three period reports."""
+    from starmart.plans.runs import load_and_report as run
+
+    return run(spark, _feed_lines(spark, source_dir), _database(spark, database))
+
+
+def explore_load_check(
+    spark: SparkSession, source_dir: str, database: str | None = None, mode: str = "drop"
+) -> DataFrame:
+    """The exploration run: samples, a phase-by-phase reload, checks and drafts."""
+    from starmart.plans.runs import explore_load_check as run
+
+    return run(spark, _feed_lines(spark, source_dir), _database(spark, database), mode=mode)
+
+
+def feed_sample_infer(spark: SparkSession, source_dir: str, feed: str = "la", n: int = 1000) -> DataFrame:
+    """The first lines of a delivered feed with header names and guessed types."""
+    from starmart.plans.runs import sample_feed
+
+    return sample_feed(spark, _feed_lines(spark, source_dir), feed, n)
+
+
+def nearest_zip_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every incident point with its nearest ZIP centroid and distance."""
+    return audits.nearest_zip(_la(spark, source_dir), _nyc(spark, source_dir), _zips(spark, source_dir))

@@ -305,3 +305,28 @@ def current_reports(spark: SparkSession, lines: DataFrame, database: str, table:
     merged = checkpointed(upsert(current, delta, ["dr_no"], ["received_at", "file_name", "line_no"]))
     write_table(merged.select(*names), database, table, overwrite=True)
     return read_table(spark, database, table)
+
+
+def truncate_star(spark: SparkSession, database: str) -> DataFrame:
+    """Empty the staging and star tables that exist; ``(total, table_nm)`` afterwards."""
+    existing = truncate_tables(spark, database, _reset_order()[: len(ALL_TABLES)])
+    order = [t for t in ALL_TABLES if t in existing]
+    if not order:
+        return spark.createDataFrame([], "total bigint, table_nm string")
+    return row_counts(spark, database, order)
+
+
+def drop_star(spark: SparkSession, database: str) -> DataFrame:
+    """Drop the staging and star tables that exist; ``(table_nm, existed)`` per table."""
+    existed = drop_tables(spark, database, _reset_order()[: len(ALL_TABLES)])
+    drop_tables(spark, database, [REJECTS_TABLE, LOADED_FILES_TABLE])
+    rows = [(name, existed[name]) for name in ALL_TABLES]
+    return spark.createDataFrame(rows, "table_nm string, existed boolean")
+
+
+def stage_feed_tables(spark: SparkSession, database: str, la: DataFrame, nyc: DataFrame, zips: DataFrame) -> None:
+    """Write already typed feed rows into the staging tables, replacing them."""
+    create_star(spark, database)
+    for table, df in (("staging_la_crime", la), ("staging_nyc_crime", nyc), ("staging_us_cities", zips)):
+        cols = [c for c, _ in table_columns(table)]
+        write_table(df.select(*cols), database, table, overwrite=True)
