@@ -6,8 +6,8 @@ single task.  Instead the rows are range-partitioned on the full sort key
 partition, and numbered locally with ``monotonically_increasing_id``.  The
 numbered rows are checkpointed so that both passes below see the same
 partitioning, then each partition's row count is turned into a running
-offset.  The offsets table has one row per partition, so broadcasting it is
-bounded by the partition count, not by the data.
+offset.  Only one number per partition reaches the driver, so what it
+handles is bounded by the partition count, not by the data.
 
 The id of a row is its 0-based position in the requested order, exactly as
 ``row_number() OVER (ORDER BY ...) - 1`` would give it, with NULLs after all
@@ -18,10 +18,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import checkpointed, shuffle_partitions
+from starmart.session import checkpointed, remember_rows, shuffle_partitions
 
 _PART = "_sk_part"
 _MID = "_sk_mid"
@@ -40,10 +40,12 @@ def surrogate_key(
     id_col: str = "id",
     start: int = 0,
     partitions: int | None = None,
+    drop: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``id_col``: ``start`` plus the row's position in ``order``.
 
-    ``order`` lists column names (ascending, NULLs last) or sort Columns.
+    ``order`` lists column names (ascending, NULLs last) or sort Columns;
+    ``drop`` names sort-only columns to leave out of the result.
     Rows that tie on every sort column get consecutive ids in an unspecified
     order, so sort on a unique key where ids must be reproducible.
     """
@@ -57,18 +59,20 @@ def surrogate_key(
         .withColumn(_MID, F.monotonically_increasing_id())
     )
     tagged = checkpointed(tagged)
-    sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_sk_rows"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        _PART,
-        F.coalesce(F.sum("_sk_rows").over(before), F.lit(0)).alias("_sk_offset"),
-    )
+    # one small row per partition: the list is bounded by the partition count
+    sizes = dict(tagged.groupBy(_PART).count().collect())
+    offsets, total = [], 0
+    for p in range(max(sizes, default=-1) + 1):
+        offsets.append(total)
+        total += sizes.get(p, 0)
     # monotonically_increasing_id puts the partition index in the upper bits
     local = F.col(_MID) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    out = tagged.join(F.broadcast(offsets), _PART).withColumn(
-        id_col, (F.lit(start) + F.col("_sk_offset") + local).cast("long")
+    offset = F.element_at(F.array(*[F.lit(o) for o in offsets] or [F.lit(0)]), F.col(_PART) + 1)
+    out = tagged.withColumn(id_col, (F.lit(start) + offset + local).cast("long")).select(
+        id_col, *[c for c in df.columns if c not in drop]
     )
-    return out.select(id_col, *df.columns)
+    remember_rows(out, total)
+    return out
 
 
 def append_keys(

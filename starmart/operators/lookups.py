@@ -43,6 +43,7 @@ def lookup(
     several dimension rows appears once per match, as in SQL.
     """
     keys = [f"_lk{i}" for i in range(len(on))]
+    broadcastable = small_enough(dim, max_broadcast_rows)
     left = df.select("*", *[expr.alias(k) for (expr, _), k in zip(on, keys)])
     right = dim.select(
         *[F.col(dcol).alias(f"_rk{i}") for i, (_, dcol) in enumerate(on)],
@@ -54,7 +55,7 @@ def lookup(
         cond = c if cond is None else cond & c
     out_cols = [*df.columns, *take.values()]
 
-    if small_enough(right, max_broadcast_rows):
+    if broadcastable:
         return left.join(F.broadcast(right), cond, "left").select(*out_cols)
 
     any_null = None

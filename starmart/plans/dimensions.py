@@ -131,8 +131,7 @@ ID_ORDER = {
 
 def with_ids(members: DataFrame, table: str, start: int = 0) -> DataFrame:
     """Number the members of ``table`` in its id order."""
-    keyed = surrogate_key(members, ID_ORDER[table], start=start)
-    return keyed.drop("_part") if "_part" in keyed.columns else keyed
+    return surrogate_key(members, ID_ORDER[table], start=start, drop=["_part"])
 
 
 def build_members(

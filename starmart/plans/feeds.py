@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.schemas import LA_COLUMNS, NYC_COLUMNS, ZIP_COLUMNS
+from starmart.session import spread
 from starmart.sources.delimited import FeedFormat, classify, rejected, staged
 
 LA_FEED = FeedFormat("la", LA_COLUMNS, separator=",", quoted=True)
@@ -30,9 +31,14 @@ REJECTS_COLUMNS = [
 FEED_TABLES = ("la_crime_reports", "nyc_complaints", "zip_places", "descent_codes", "feed_lines")
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one source table ``<source_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+def read_source(spark: SparkSession, source_dir: str, name: str, parallel: bool = True) -> DataFrame:
+    """Read one source table ``<source_dir>/<name>.parquet``.
+
+    With ``parallel`` a table read as fewer partitions than the session's
+    parallelism is spread over more tasks before any per-row work.
+    """
+    df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if parallel else df
 
 
 def stage_la(lines: DataFrame) -> DataFrame:

@@ -114,9 +114,11 @@ def stage_lines(
     """Parse lines into the staging tables and the rejects; return rows written per table."""
     names = [STAGING_OF_FEED[fmt.feed] for fmt in feeds]
     before = {n: read_table(spark, database, n).count() for n in names} if not overwrite else {}
-    rejects = None
+    rejects, parsed = None, []
     for fmt in feeds:
-        rows = classify(lines, fmt)
+        # parse once; both the staged rows and the set-aside lines come from it
+        rows = classify(lines, fmt).persist()
+        parsed.append(rows)
         good = rows.where(F.col("reason").isNull()).select(*[n for n, _ in fmt.columns])
         write_table(good, database, STAGING_OF_FEED[fmt.feed], overwrite=overwrite)
         bad = rows.where(F.col("reason").isNotNull()).select(
@@ -124,6 +126,8 @@ def stage_lines(
         )
         rejects = bad if rejects is None else rejects.unionByName(bad)
     write_table(rejects, database, REJECTS_TABLE, overwrite=overwrite)
+    for rows in parsed:
+        rows.unpersist()
     counts = row_counts(spark, database, names)
     if before:
         delta = F.col("total") - F.create_map(

@@ -37,6 +37,36 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+_KNOWN_ROWS: dict[int, int] = {}
+
+
+def remember_rows(df: DataFrame, rows: int) -> None:
+    """Record the exact row count of a materialised DataFrame."""
+    _KNOWN_ROWS[df.semanticHash()] = rows
+
+
 def small_enough(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows, counted by a limited job."""
+    """Whether ``df`` has at most ``max_rows`` rows.
+
+    A count recorded when the DataFrame was materialised is used when there
+    is one; otherwise a job counts at most ``max_rows + 1`` rows.
+    """
+    known = _KNOWN_ROWS.get(df.semanticHash())
+    if known is not None:
+        return known <= max_rows
     return df.limit(max_rows + 1).count() <= max_rows
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the parallelism).
+
+    A single large file with one row group is read by one task, which would
+    leave parsing and per-row expressions single-threaded.  Inputs that are
+    already split that finely are returned unchanged, so large multi-file
+    tables pay nothing.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
