@@ -25,7 +25,7 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
 
 
 def exists(spark: SparkSession, database: str, table: str) -> bool:
-    return spark.catalog.tableExists(table, database)
+    return spark.catalog.tableExists(f"`{database}`.`{table}`")
 
 
 def create_table(
