@@ -39,9 +39,11 @@ def partition_count(df: DataFrame, keys: Sequence[str], name: str = "cnt") -> Da
     A window over a hot key would put the whole group in one task; a grouped
     count followed by a null-safe join back keeps that work partial.
     """
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    sizes = df.groupBy(*[F.col(k).alias(f"_g{i}") for i, k in enumerate(keys)]).agg(
+        F.count(F.lit(1)).alias(name)
+    )
     cond = None
-    for k in keys:
-        c = df[k].eqNullSafe(sizes[k])
+    for i, k in enumerate(keys):
+        c = F.col(k).eqNullSafe(F.col(f"_g{i}"))
         cond = c if cond is None else cond & c
-    return df.join(sizes, cond, "inner").select(*[df[c] for c in df.columns], sizes[name])
+    return df.join(sizes, cond, "inner").select(*df.columns, name)
