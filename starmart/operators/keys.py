@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.session import checkpointed, remember_rows, shuffle_partitions
@@ -41,6 +41,7 @@ def surrogate_key(
     start: int = 0,
     partitions: int | None = None,
     drop: Sequence[str] = (),
+    single_task_max_rows: int = 0,
 ) -> DataFrame:
     """Add ``id_col``: ``start`` plus the row's position in ``order``.
 
@@ -48,7 +49,20 @@ def surrogate_key(
     ``drop`` names sort-only columns to leave out of the result.
     Rows that tie on every sort column get consecutive ids in an unspecified
     order, so sort on a unique key where ids must be reproducible.
+
+    With ``single_task_max_rows`` the rows are counted first (at most that
+    many plus one), and a table proven that small is numbered by one ordered
+    window instead, which needs no checkpoint; anything larger takes the
+    distributed path.
     """
+    keep = [c for c in df.columns if c not in drop]
+    if single_task_max_rows > 0:
+        rows = df.limit(single_task_max_rows + 1).count()
+        if rows <= single_task_max_rows:
+            position = F.row_number().over(Window.orderBy(*_order(order))) - 1
+            out = df.withColumn(id_col, (F.lit(start) + position).cast("long")).select(id_col, *keep)
+            remember_rows(out, rows)
+            return out
     spark = df.sparkSession
     n = partitions or shuffle_partitions(spark)
     sort_cols = _order(order)
@@ -68,9 +82,7 @@ def surrogate_key(
     # monotonically_increasing_id puts the partition index in the upper bits
     local = F.col(_MID) - F.shiftleft(F.col(_PART).cast("long"), 33)
     offset = F.element_at(F.array(*[F.lit(o) for o in offsets] or [F.lit(0)]), F.col(_PART) + 1)
-    out = tagged.withColumn(id_col, (F.lit(start) + offset + local).cast("long")).select(
-        id_col, *[c for c in df.columns if c not in drop]
-    )
+    out = tagged.withColumn(id_col, (F.lit(start) + offset + local).cast("long")).select(id_col, *keep)
     remember_rows(out, total)
     return out
 
