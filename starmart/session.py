@@ -70,3 +70,25 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+# settings the jobs are designed for on a large cluster: adaptive execution
+# with skewed-partition splitting, RocksDB state for the streaming
+# de-duplication, and removal of checkpoint files no longer referenced
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_cluster_settings(builder):
+    """Add ``CLUSTER_SETTINGS`` to a ``SparkSession.builder``; settings given later win."""
+    for key, value in CLUSTER_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder
