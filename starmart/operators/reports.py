@@ -47,3 +47,27 @@ def partition_count(df: DataFrame, keys: Sequence[str], name: str = "cnt") -> Da
         c = F.col(k).eqNullSafe(F.col(f"_g{i}"))
         cond = c if cond is None else cond & c
     return df.join(sizes, cond, "inner").select(*df.columns, name)
+
+
+def top_k_per_group(
+    df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, buckets: int = 64, bucket_by: Sequence[str] = ()
+) -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, exactly, in two stages.
+
+    A window over the group alone would send a whole group to one task.
+    Rows are first ranked within ``(group, hash bucket)`` sub-groups, which
+    keeps at most ``k`` rows per bucket; the final ranking then sees at most
+    ``k * buckets`` rows per group.  ``order`` must be a total order.
+    """
+    from pyspark.sql import Window
+
+    spread_by = list(bucket_by) or [c for c in df.columns if c not in group]
+    bucket = F.pmod(F.xxhash64(*spread_by), F.lit(buckets))
+    first = (
+        df.withColumn("_bucket", bucket)
+        .withColumn("_r", F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(*order)))
+        .where(F.col("_r") <= k)
+        .drop("_bucket", "_r")
+    )
+    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.where(F.col("rank") <= k)

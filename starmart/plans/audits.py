@@ -300,3 +300,28 @@ def nearest_zip(la: DataFrame, nyc: DataFrame, zips: DataFrame) -> DataFrame:
         incident_points(la, nyc), ["crime_location", "latitude", "longitude"], candidates, ["zip", "city", "state"]
     )
     return found.select("crime_location", "latitude", "longitude", "zip", "city", "state", "distance_km")
+
+
+def hotspot_points(la: DataFrame, nyc: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent usable points per source, by rows reported there.
+
+    Points are exact (latitude, longitude) texts that read as numbers and are
+    not both zero; ties go to the smaller latitude, then longitude text.
+    """
+    from starmart.operators.reports import top_k_per_group
+
+    def rows(df, source, lat, lon):
+        usable = ~_ungeocoded(lat, lon)
+        return df.where(usable).select(
+            F.lit(source).alias("crime_location"), F.col(lat).alias("latitude"), F.col(lon).alias("longitude")
+        )
+
+    counts = (
+        rows(la, "LAX", "lat", "lon")
+        .unionByName(rows(nyc, "NYC", "latitude", "longitude"))
+        .groupBy("crime_location", "latitude", "longitude")
+        .agg(F.count(F.lit(1)).cast("long").alias("total"))
+    )
+    order = [F.col("total").desc(), F.col("latitude").asc(), F.col("longitude").asc()]
+    top = top_k_per_group(counts, ["crime_location"], order, k, bucket_by=["latitude", "longitude"])
+    return top.select("crime_location", F.col("rank").cast("int").alias("rank"), "latitude", "longitude", "total")

@@ -508,3 +508,13 @@ def feed_sample_infer(spark: SparkSession, source_dir: str, feed: str = "la", n:
 def nearest_zip_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every incident point with its nearest ZIP centroid and distance."""
     return audits.nearest_zip(_la(spark, source_dir), _nyc(spark, source_dir), _zips(spark, source_dir))
+
+
+def hotspot_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most frequent geocoded points of each city."""
+    return audits.hotspot_points(_la(spark, source_dir), _nyc(spark, source_dir), 10)
+
+
+def area_year_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly fact rows per city and area, with the change from the year before."""
+    return reports.area_year_change(_fact(spark, source_dir)[0])

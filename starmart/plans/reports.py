@@ -112,3 +112,28 @@ def cities_side_by_side(fact: DataFrame) -> DataFrame:
 def source_counts(fact: DataFrame) -> DataFrame:
     """Fact rows per source city."""
     return count_by(fact, ["crime_location"]).select("total", "crime_location")
+
+
+def area_year_change(fact: DataFrame) -> DataFrame:
+    """Fact rows per source, area and year with the change from the area's previous year.
+
+    The window runs per (source, area), whose rows are that area's years, so
+    no partition grows with the data.  The first year of an area, and a year
+    after a gap, compare with NULL.
+    """
+    from pyspark.sql import Window
+
+    yearly = count_by(
+        fact.where(F.col("rpt_date_of_crime").isNotNull()),
+        ["crime_location", "area_or_boro", F.year("rpt_date_of_crime").alias("year")],
+    )
+    w = Window.partitionBy("crime_location", "area_or_boro").orderBy("year")
+    prev_year = F.lag("year").over(w)
+    prev_total = F.lag("total").over(w)
+    return yearly.select(
+        "crime_location",
+        "area_or_boro",
+        F.col("year").cast("int").alias("year"),
+        F.col("total").cast("long").alias("total"),
+        F.when(prev_year == F.col("year") - 1, F.col("total") - prev_total).cast("long").alias("change"),
+    )

@@ -128,3 +128,21 @@ def test_nearest_matches_brute_force(spark):
         want = min((z, ci, s) for d, z, ci, s in dists if d <= best + 1e-9)
         assert got[key][0] == want[0], key
         assert abs(got[key][1] - best) < 1e-6, key
+
+
+def test_two_stage_top_k_matches_sort(spark):
+    from starmart.operators.reports import top_k_per_group
+
+    rnd = random.Random(11)
+    # made-up counts: one group holds most rows, with many tied totals
+    rows = [("hot", f"p{i:04d}", rnd.randint(1, 30)) for i in range(2000)]
+    rows += [("cold", f"q{i}", rnd.randint(1, 5)) for i in range(7)]
+    df = spark.createDataFrame(rows, "g string, p string, n int")
+    order = [F.col("n").desc(), F.col("p").asc()]
+    got = top_k_per_group(df, ["g"], order, 10, buckets=16, bucket_by=["p"])
+    got = sorted((r.g, r.rank, r.p, r.n) for r in got.collect())
+    want = []
+    for g in ("cold", "hot"):
+        ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:10]
+        want += [(g, i + 1, p, n) for i, (_, p, n) in enumerate(ranked)]
+    assert got == sorted(want)
