@@ -129,24 +129,13 @@ ID_ORDER = {
 }
 
 
-# dimensions up to this many members are numbered in one ordered task
-SMALL_DIMENSION_ROWS = 100_000
-
-
 def with_ids(members: DataFrame, table: str, start: int = 0) -> DataFrame:
     """Number the members of ``table`` in its id order.
 
-    Small dimensions (a checked count of at most ``SMALL_DIMENSION_ROWS``)
-    are numbered by one ordered window; dimensions that grow with the data,
-    such as coordinates, switch to the distributed numbering by themselves.
+    The numbered members are materialised once in the checkpoint folder, so
+    the several lookups that read a dimension do not rebuild it.
     """
-    return surrogate_key(
-        members,
-        ID_ORDER[table],
-        start=start,
-        drop=["_part"],
-        single_task_max_rows=SMALL_DIMENSION_ROWS,
-    )
+    return surrogate_key(members, ID_ORDER[table], start=start, drop=["_part"])
 
 
 def build_members(
