@@ -31,11 +31,13 @@ REJECTS_COLUMNS = [
 FEED_TABLES = ("la_crime_reports", "nyc_complaints", "zip_places", "descent_codes", "feed_lines")
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str, parallel: bool = True) -> DataFrame:
+def read_source(spark: SparkSession, source_dir: str, name: str, parallel: bool = False) -> DataFrame:
     """Read one source table ``<source_dir>/<name>.parquet``.
 
     With ``parallel`` a table read as fewer partitions than the session's
-    parallelism is spread over more tasks before any per-row work.
+    parallelism is spread over more tasks before any per-row work.  That pays
+    for delivered text lines, whose parsing dominates; typed tables are read
+    as they are split.
     """
     df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
     return spread(df) if parallel else df

@@ -39,7 +39,7 @@ def _zips(spark, d):
 
 
 def _feed_lines(spark, d):
-    return read_source(spark, d, "feed_lines")
+    return read_source(spark, d, "feed_lines", parallel=True)
 
 
 def star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
