@@ -64,6 +64,17 @@ def _fact(spark, d):
     ), race
 
 
+def _fact_rows(spark, d):
+    """The fact's rows without their own ids, for reports that never read them.
+
+    Skipping the numbering saves a sort of the whole fact, and a filter on
+    one city prunes the other city's branch before any lookup runs.
+    """
+    la, nyc, race, age, coords = _fact_inputs(spark, d)
+    rows = facts.fact_la(la, race, age, coords).unionByName(facts.fact_nyc(nyc, race, age, coords))
+    return rows, race
+
+
 # ---- dimensions -------------------------------------------------------------
 
 
@@ -159,8 +170,8 @@ def fact_nyc_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_labelled_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact with member labels in place of ids."""
     la, nyc, race, age, coords = _fact_inputs(spark, source_dir)
-    fact = facts.fact_crime(facts.fact_la(la, race, age, coords), facts.fact_nyc(nyc, race, age, coords))
-    return facts.labelled(fact, race, age, coords)
+    rows = facts.fact_la(la, race, age, coords).unionByName(facts.fact_nyc(nyc, race, age, coords))
+    return facts.labelled(rows, race, age, coords)
 
 
 def incident_multiplicity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -191,13 +202,26 @@ def incident_multiplicity_audit(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def check_table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row count of each dimension and of the fact."""
-    return table_counts(star(spark, source_dir))
+    """Row count of each dimension and of the fact.
+
+    Counts do not depend on ids, so only the three dimensions the fact looks
+    up are numbered; the others and the fact are counted as built.
+    """
+    la, nyc, zips = _la(spark, source_dir), _nyc(spark, source_dir), _zips(spark, source_dir)
+    members = dimensions.build_members(spark, la, nyc, zips)
+    la_rows, nyc_rows, race, age, coords = _fact_inputs(spark, source_dir)
+    fact_rows = facts.fact_la(la_rows, race, age, coords).unionByName(
+        facts.fact_nyc(nyc_rows, race, age, coords)
+    )
+    counted = {name: members[name] for name in DIMENSION_TABLES}
+    counted.update({"d_race_type": race, "d_age_group": age, "d_coordinates": coords})
+    counted[FACT_TABLE] = fact_rows
+    return table_counts(counted)
 
 
 def check_source_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows per source city."""
-    return reports.source_counts(_fact(spark, source_dir)[0])
+    return reports.source_counts(_fact_rows(spark, source_dir)[0])
 
 
 def check_duplicate_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -233,44 +257,44 @@ def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 def report_race_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Eastern fact rows of 2012 per suspect race id and label."""
-    fact, race = _fact(spark, source_dir)
+    fact, race = _fact_rows(spark, source_dir)
     return reports.race_year(fact, race)
 
 
 def report_race_year_relabelled(spark: SparkSession, source_dir: str) -> DataFrame:
     """Eastern fact rows of 2012 per suspect race label, 'N/A' shown as UNKNOWN."""
-    fact, race = _fact(spark, source_dir)
+    fact, race = _fact_rows(spark, source_dir)
     return reports.race_year_relabelled(fact, race)
 
 
 def report_area_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows of 2014-2016 per source, area and year, sorted by year and count."""
-    return reports.area_year(_fact(spark, source_dir)[0])
+    return reports.area_year(_fact_rows(spark, source_dir)[0])
 
 
 def report_area_year_first10(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first ten rows of the area report."""
-    return reports.area_year_first(_fact(spark, source_dir)[0], 10)
+    return reports.area_year_first(_fact_rows(spark, source_dir)[0], 10)
 
 
 def report_type_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Western fact rows of 2017-2018 per crime description and year."""
-    return reports.type_year(_fact(spark, source_dir)[0])
+    return reports.type_year(_fact_rows(spark, source_dir)[0])
 
 
 def report_premises_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows per source, premises type and year."""
-    return reports.premises_year(_fact(spark, source_dir)[0])
+    return reports.premises_year(_fact_rows(spark, source_dir)[0])
 
 
 def trend_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows per source and month."""
-    return reports.trend_by_month(_fact(spark, source_dir)[0])
+    return reports.trend_by_month(_fact_rows(spark, source_dir)[0])
 
 
 def cities_side_by_side(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows per year, one column per city."""
-    return reports.cities_side_by_side(_fact(spark, source_dir)[0])
+    return reports.cities_side_by_side(_fact_rows(spark, source_dir)[0])
 
 
 def suspect_victim_sex(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -517,4 +541,4 @@ def hotspot_points(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def area_year_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly fact rows per city and area, with the change from the year before."""
-    return reports.area_year_change(_fact(spark, source_dir)[0])
+    return reports.area_year_change(_fact_rows(spark, source_dir)[0])
