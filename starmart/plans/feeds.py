@@ -27,10 +27,6 @@ REJECTS_COLUMNS = [
     ("line", "string"),
 ]
 
-# source tables of the feeds, one Parquet file each in a source folder
-FEED_TABLES = ("la_crime_reports", "nyc_complaints", "zip_places", "descent_codes", "feed_lines")
-
-
 def read_source(spark: SparkSession, source_dir: str, name: str, parallel: bool = False) -> DataFrame:
     """Read one source table ``<source_dir>/<name>.parquet``.
 
