@@ -101,3 +101,24 @@ def test_truncate_and_drop_skip_missing(spark, database):
     dropped = {r.table_nm: r.existed for r in drop_star(spark, database).collect()}
     assert dropped["d_area"] is False and dropped["f_crime_data"] is True
     assert not any(exists(spark, database, t) for t in ALL_TABLES)
+
+
+def test_report_merge_is_grouping_independent(spark, scratch, lines):
+    from starmart.plans.load import current_reports
+
+    names = []
+    for i in range(2):
+        name = f"m_{uuid.uuid4().hex[:10]}"
+        create_database(spark, name, f"{scratch}/{name}.db")
+        names.append(name)
+    once = norm_rows(current_reports(spark, lines, names[0]).collect())
+    files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    half = files[: len(files) // 2]
+    first = lines.where(F.col("file_name").isin(half))
+    second = lines.where(~F.col("file_name").isin(half))
+    current_reports(spark, second, names[1])
+    current_reports(spark, first, names[1])
+    again = norm_rows(current_reports(spark, lines, names[1]).collect())
+    assert once == again
+    keys = [r.dr_no for r in read_table(spark, names[1], "current_reports").collect()]
+    assert len(keys) == len(set(keys))
