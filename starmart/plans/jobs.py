@@ -403,8 +403,13 @@ def dedup_nyc_complaints(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _database(spark, database):
     from starmart.plans.load import new_database
+    from starmart.sources.tables import create_database
 
-    return database or new_database(spark)
+    if not database:
+        return new_database(spark)
+    # a named database is created where the catalog keeps managed tables
+    create_database(spark, database)
+    return database
 
 
 def _stage_one(spark, source_dir, database, fmt):

@@ -31,6 +31,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="starmart-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

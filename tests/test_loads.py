@@ -122,3 +122,13 @@ def test_report_merge_is_grouping_independent(spark, scratch, lines):
     assert once == again
     keys = [r.dr_no for r in read_table(spark, names[1], "current_reports").collect()]
     assert len(keys) == len(set(keys))
+
+
+def test_named_database_is_created_when_missing(spark, sf0001):
+    from starmart.plans import jobs
+
+    name = f"named_{uuid.uuid4().hex[:8]}"
+    assert not spark.catalog.databaseExists(name)
+    got = {r.table_nm: r.total for r in jobs.load_staging_tables(spark, sf0001, database=name).collect()}
+    assert set(got) == {"staging_la_crime", "staging_nyc_crime", "staging_us_cities"}
+    assert spark.catalog.databaseExists(name)
