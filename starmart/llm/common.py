@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.session import checkpoint_dir, checkpointed
@@ -38,6 +38,15 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def evaluated_once(column: Column) -> Column:
+    """The column, marked so that later filters read its value.
+
+    The optimizer would otherwise move a filter below the projection and repeat the whole
+    expression in it, which for nested higher-order functions grows without end.
+    """
+    return F.when(F.spark_partition_id() >= 0, column)
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """The path of a folder, not yet made, below the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"

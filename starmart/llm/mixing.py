@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.common import WORD_PATTERN, small_side
+from starmart.llm.common import WORD_PATTERN, evaluated_once, small_side
 from starmart.session import checkpointed
 
 #: share of the words that a source weighs, by its place in the order of names
@@ -149,6 +149,6 @@ def mix_sources(
             "r.size",
             F.coalesce("source_size", F.lit(0)).alias("source_size"),
             "target",
-            (F.col("c.epochs") + started.cast("int")).cast("int").alias("epochs"),
+            evaluated_once((F.col("c.epochs") + started.cast("int")).cast("int")).alias("epochs"),
         )
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.common import small_side
+from starmart.llm.common import evaluated_once, small_side
 
 BLANKS = " \t\n\x0b\x0c\r"
 #: words of the windows that count as repeated within a text
@@ -96,7 +96,7 @@ def ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:
     total = bits[0]
     for bit in bits[1:]:
         total = total + bit
-    return measure(docs, text_col).withColumn("failures", total.cast("long"))
+    return measure(docs, text_col).withColumn("failures", evaluated_once(total.cast("long")))
 
 
 def policy_mask(policy: str) -> int:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.common import small_side
+from starmart.llm.common import evaluated_once, small_side
 from starmart.llm.trigrams import trigram_query
 
 
@@ -122,7 +122,7 @@ def find_secrets(
         else:
             wanted = F.col("text").rlike(rule.pattern)
         spans.append(F.when(wanted, _spans(rule, number)).otherwise(none))
-    return rows.select(*own, F.array_sort(F.concat(*spans)).alias("spans"))
+    return rows.select(*own, evaluated_once(F.array_sort(F.concat(*spans))).alias("spans"))
 
 
 def span_list(spans: Column, rules: tuple[Rule, ...] = RULES) -> Column:
