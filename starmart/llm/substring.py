@@ -13,12 +13,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.common import new_folder, remove_folder, slices, text_bytes
+from starmart.llm.common import slices, text_bytes
 from starmart.llm.windows import batch_word_hashes, mixed, running, window_hashes
-from starmart.session import checkpointed, shuffle_partitions
+from starmart.session import shuffle_partitions
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
@@ -126,6 +127,61 @@ def _firsts(windows: Windows, places: np.ndarray, hashes: np.ndarray) -> np.ndar
     return first
 
 
+def _ask(windows: Windows, batch: pa.RecordBatch, places: np.ndarray, size: int) -> pa.RecordBatch:
+    """Rows for the windows at ``places``, each the first of its words in its text.
+
+    Where the batch itself has an earlier document with the same window, the row is marked
+    ``later`` and dealt out by its place, so that a window that many documents share does
+    not gather all of them in one task.
+    """
+    one = window_hashes(windows.words, size)[places]
+    two = window_hashes(windows.words, size, salt=1)[places]
+    text = windows.text[places]
+    rank = pc.rank(batch["id"], null_placement="at_end", tiebreaker="dense").to_numpy().astype(np.int64)[text]
+    order = np.lexsort((rank, two, one))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0)
+    later = np.empty(len(order), bool)
+    later[order] = rank[order] > rank[order][new][np.cumsum(new) - 1]
+    start = places - windows.first[text]
+    one, two = np.where(later, mixed(one + rank.astype(np.uint64)), one), np.where(later, 0, two).astype(np.uint64)
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(one.view(np.int64)),
+            pa.array(two.view(np.int64)),
+            batch["id"].take(pa.array(text, mask=later)),
+            batch["doc"].take(pa.array(text)),
+            pa.array(start.astype(np.int32)),
+            pa.array(later),
+        ],
+        names=["one", "two", "id", "doc", "start", "later"],
+    )
+
+
+def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by window and id, those whose window an earlier document has."""
+    last, first_id = None, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        one, two = batch["one"].to_numpy(), batch["two"].to_numpy()
+        marked = batch["later"].to_numpy(zero_copy_only=False)
+        new = np.ones(len(one), bool)
+        new[1:] = (np.diff(one) != 0) | (np.diff(two) != 0)
+        goes_on = (one[0], two[0]) == last
+        firsts = batch["id"].filter(pa.array(new))
+        if goes_on:
+            firsts = pa.concat_arrays([first_id, firsts.slice(1)])
+        earliest = firsts.take(pa.array(np.cumsum(new) - 1))
+        other = pc.fill_null(pc.not_equal(batch["id"], earliest), False)
+        unnamed = pc.and_(pc.is_null(batch["id"]), pc.is_valid(earliest))
+        later = pa.array(marked | pc.or_(other, unnamed).to_numpy(zero_copy_only=False))
+        last, first_id = (one[-1], two[-1]), firsts.slice(len(firsts) - 1)
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc"].filter(later), batch["start"].filter(later)], names=["doc", "start"]
+        )
+
+
 def _later_starts(rows: DataFrame, bits: int, size: int, anchor: int) -> DataFrame:
     """``(doc, starts)``: a text's windows whose words an earlier document has, its own repeats left out."""
     spark = rows.sparkSession
@@ -137,32 +193,17 @@ def _later_starts(rows: DataFrame, bits: int, size: int, anchor: int) -> DataFra
             windows = Windows(text_bytes(batch["text"]), size, anchor)
             places = np.flatnonzero(windows.inside)
             places = places[_estimated_repeated(sketch.value, windows.anchors[places], bits)]
-            one = window_hashes(windows.words, size)[places]
-            kept = _firsts(windows, places, one)
-            places, one = places[kept], one[kept]
-            two = window_hashes(windows.words, size, salt=1)[places]
-            text = windows.text[places]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(one.view(np.int64)),
-                    pa.array(two.view(np.int64)),
-                    batch["id"].take(pa.array(text)),
-                    batch["doc"].take(pa.array(text)),
-                    pa.array((places - windows.first[text]).astype(np.int32)),
-                ],
-                names=["one", "two", "id", "doc", "start"],
-            )
-
-    folder = new_folder(spark, "windows")
-    rows.mapInArrow(run, f"one long, two long, id {kind}, doc long, start int").write.parquet(folder)
-    found = spark.read.parquet(folder)
-    earliest = (
-        found.groupBy("one", "two").agg(F.min("id").alias("earliest"), F.count("*").alias("texts")).where("texts > 1")
+            kept = _firsts(windows, places, window_hashes(windows.words, size)[places])
+            yield _ask(windows, batch, places[kept], size)
+
+    asked = rows.mapInArrow(run, f"one long, two long, id {kind}, doc long, start int, later boolean")
+    order = ["one", "two", F.col("id").asc_nulls_last()]
+    later = (
+        asked.repartition(shuffle_partitions(spark), "one")
+        .sortWithinPartitions(*order)
+        .mapInArrow(_answer, "doc long, start int")
     )
-    later = found.join(earliest, ["one", "two"]).where("id > earliest OR (id IS NULL AND earliest IS NOT NULL)")
-    starts = checkpointed(later.groupBy("doc").agg(F.collect_list("start").alias("starts")))
-    remove_folder(spark, folder)
-    return starts
+    return later.groupBy("doc").agg(F.collect_list("start").alias("starts"))
 
 
 def remove_repeated_windows(
