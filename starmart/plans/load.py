@@ -50,6 +50,7 @@ from starmart.sources.tables import (
     create_database,
     create_tables,
     drop_tables,
+    qualified,
     read_table,
     row_counts,
     truncate_tables,
@@ -125,6 +126,11 @@ def stage_lines(
             "file_name", "line_no", F.lit(fmt.feed).alias("feed"), "reason", "line"
         )
         rejects = bad if rejects is None else rejects.unionByName(bad)
+    if overwrite and len(feeds) < len(FEEDS):
+        # only the staged feeds' rejects are replaced
+        staged = F.col("feed").isin(*[fmt.feed for fmt in feeds])
+        others = read_table(spark, database, REJECTS_TABLE).where(~staged)
+        rejects = rejects.unionByName(checkpointed(others))
     write_table(rejects, database, REJECTS_TABLE, overwrite=overwrite)
     for rows in parsed:
         rows.unpersist()
@@ -153,7 +159,11 @@ def _dimension_columns(name: str) -> list[str]:
 
 
 def load_dimensions(spark: SparkSession, database: str) -> DataFrame:
-    """Build the seven dimensions from staging and write them; rows per dimension."""
+    """Build the seven dimensions from staging and write them; rows per dimension.
+
+    The fact is emptied first: its ids would name other members of the new dimensions.
+    """
+    truncate_tables(spark, database, [FACT_TABLE])
     la, nyc, zips = staged_tables(spark, database)
     built = dimensions.build_dimensions(spark, la, nyc, zips)
     for name in DIMENSION_TABLES:
@@ -211,6 +221,36 @@ def append_fact(spark: SparkSession, database: str, la: DataFrame, nyc: DataFram
 
 # ---- whole loads ------------------------------------------------------------
 
+_STATE = "starmart.load"
+
+
+def _set_state(spark: SparkSession, database: str, state: str) -> None:
+    table = qualified(database, LOADED_FILES_TABLE)
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_STATE}' = '{state}')")
+
+
+def _start_append(spark: SparkSession, database: str) -> None:
+    """Mark a load as started; stop if an earlier one never finished."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {qualified(database, LOADED_FILES_TABLE)}").collect()
+    if dict(rows).get(_STATE) == "started":
+        raise RuntimeError(f"an earlier load of {database} did not finish; run restart_load first")
+    _set_state(spark, database, "started")
+
+
+def _finish_load(spark: SparkSession, lines: DataFrame, database: str) -> None:
+    """Record the files of ``lines`` as loaded, with their staged rows, and end the load."""
+    received = F.min("received_at") if "received_at" in lines.columns else F.lit(None).cast("timestamp_ntz")
+    delivered = lines.groupBy("file_name").agg(
+        received.alias("received_at"), F.count(F.when(F.col("line_no") > 1, 1)).alias("rows")
+    )
+    rejected = (
+        read_table(spark, database, REJECTS_TABLE).groupBy("file_name").agg(F.count("*").alias("rejected"))
+    )
+    staged = (F.col("rows") - F.coalesce("rejected", F.lit(0))).alias("staged_rows")
+    files = delivered.join(rejected, "file_name", "left").select("file_name", "received_at", staged)
+    write_table(files, database, LOADED_FILES_TABLE, overwrite=False)
+    _set_state(spark, database, "finished")
+
 
 def load_star(spark: SparkSession, lines: DataFrame, database: str, mode: str = "drop") -> DataFrame:
     """Load delivered lines into the star; return ``(total, table_nm)`` per star table."""
@@ -223,15 +263,21 @@ def load_star(spark: SparkSession, lines: DataFrame, database: str, mode: str =
     create_star(spark, database)
     if mode == "append":
         return append_delivery(spark, lines, database)
+    _set_state(spark, database, "started")
     stage_lines(spark, lines, database, overwrite=True)
     load_dimensions(spark, database)
     load_fact(spark, database)
+    _finish_load(spark, lines, database)
     return row_counts(spark, database, STAR_TABLES)
 
 
 def append_delivery(spark: SparkSession, lines: DataFrame, database: str) -> DataFrame:
-    """Stage a new delivery on top of loaded tables and add its members and facts."""
+    """Stage a new delivery on top of loaded tables and add its members and facts.
+
+    After a load that stopped part-way this raises an error instead of repeating rows.
+    """
     create_star(spark, database)
+    _start_append(spark, database)
     new = {fmt.feed: classify(lines, fmt).where(F.col("reason").isNull()) for fmt in FEEDS}
     stage_lines(spark, lines, database, overwrite=False)
     la = new["la"].select(*[n for n, _ in FEEDS[0].columns])
@@ -239,6 +285,7 @@ def append_delivery(spark: SparkSession, lines: DataFrame, database: str) -> Dat
     zips = new["zip"].select(*[n for n, _ in FEEDS[2].columns])
     append_dimensions(spark, database, la, nyc, zips)
     append_fact(spark, database, la, nyc)
+    _finish_load(spark, lines, database)
     return row_counts(spark, database, STAR_TABLES)
 
 
@@ -286,7 +333,6 @@ def daily_load(spark: SparkSession, lines: DataFrame, database: str, run_date) -
         )
     )
     append_delivery(spark, batch.join(report.select("file_name"), "file_name", "left_semi"), database)
-    write_table(report, database, LOADED_FILES_TABLE, overwrite=False)
     return report
 
 
@@ -313,7 +359,9 @@ def current_reports(spark: SparkSession, lines: DataFrame, database: str, table:
 
 def truncate_star(spark: SparkSession, database: str) -> DataFrame:
     """Empty the staging and star tables that exist; ``(total, table_nm)`` afterwards."""
-    existing = truncate_tables(spark, database, _reset_order()[: len(ALL_TABLES)])
+    existing = truncate_tables(spark, database, _reset_order())
+    if LOADED_FILES_TABLE in existing:
+        _set_state(spark, database, "finished")
     order = [t for t in ALL_TABLES if t in existing]
     if not order:
         return spark.createDataFrame([], "total bigint, table_nm string")

@@ -99,6 +99,8 @@ def explore_load_check(
 
     Returns ``(step, table_nm, total)`` for each table the run wrote.
     """
+    if mode not in ("drop", "truncate"):
+        raise ValueError("mode must be drop or truncate")
     samples = {fmt.feed: sample_feed(spark, lines, fmt.feed, sample_rows) for fmt in FEEDS[:2]}
     if mode == "drop":
         from starmart.plans.load import drop_star

@@ -49,12 +49,12 @@ def small_enough(df: DataFrame, max_rows: int) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows.
 
     A count recorded when the DataFrame was materialised is used when there
-    is one; otherwise a job counts at most ``max_rows + 1`` rows.
+    is one; otherwise a distributed job counts the rows.
     """
     known = _KNOWN_ROWS.get(df.semanticHash())
     if known is not None:
         return known <= max_rows
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

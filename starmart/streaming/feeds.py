@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,7 +59,10 @@ def read_batches(spark: SparkSession, path: str, schema: str, before: int | None
     """Rows written by earlier micro-batches (all of them when ``before`` is None)."""
     try:
         df = spark.read.schema(f"{schema}, batch_id long").parquet(path)
-    except Exception:  # the first batch finds no output yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # the first batch finds no output yet
         return spark.createDataFrame([], f"{schema}, batch_id long")
     return df if before is None else df.where(F.col("batch_id") < before)
 

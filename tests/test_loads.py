@@ -15,8 +15,10 @@ from starmart.plans.load import (
     drop_star,
     load_star,
     restart_load,
+    stage_lines,
     truncate_star,
 )
+from starmart.plans.feeds import FEEDS
 from starmart.plans.schemas import ALL_TABLES, STAR_TABLES
 from starmart.sources.tables import create_database, drop_tables, exists, read_table, write_table
 
@@ -132,3 +134,40 @@ def test_named_database_is_created_when_missing(spark, sf0001):
     got = {r.table_nm: r.total for r in jobs.load_staging_tables(spark, sf0001, database=name).collect()}
     assert set(got) == {"staging_la_crime", "staging_nyc_crime", "staging_us_cities"}
     assert spark.catalog.databaseExists(name)
+
+
+def _last_day(lines):
+    return lines.agg(F.max(F.to_date("received_at"))).first()[0]
+
+
+def test_daily_load_skips_files_of_a_full_load_until_truncated(spark, database, lines):
+    load_star(spark, lines, database, "drop")
+    before, day = _tables(spark, database), _last_day(lines)
+    assert daily_load(spark, lines, database, day).count() == 0
+    assert _tables(spark, database) == before
+    truncate_star(spark, database)
+    assert daily_load(spark, lines, database, day).count() > 0
+    assert read_table(spark, database, "f_crime_data").count() > 0
+
+
+def test_append_stops_after_an_unfinished_load(spark, database, lines, monkeypatch):
+    def stopped(*_):
+        raise OSError("stopped on purpose")
+
+    with monkeypatch.context() as patch:
+        patch.setattr("starmart.plans.load.append_fact", stopped)
+        with pytest.raises(OSError):
+            append_delivery(spark, lines, database)
+    with pytest.raises(RuntimeError, match="did not finish"):
+        daily_load(spark, lines, database, _last_day(lines))
+    restart_load(spark, lines, database)
+    assert daily_load(spark, lines, database, _last_day(lines)).count() == 0
+
+
+def test_staging_one_feed_keeps_the_other_rejects(spark, database, lines):
+    create_star(spark, database)
+    stage_lines(spark, lines, database)
+    whole = norm_rows(read_table(spark, database, "staging_rejects").collect())
+    for feed in FEEDS:
+        stage_lines(spark, lines, database, feeds=[feed])
+    assert norm_rows(read_table(spark, database, "staging_rejects").collect()) == whole

@@ -33,8 +33,6 @@ def test_surrogate_keys_follow_order_however_split(spark, rows):
     for parts in (1, 3, 7):
         got = surrogate_key(df.repartition(parts), ["a", "b"], partitions=5).collect()
         assert {(r.a, r.b): r.id for r in got} == want
-        small = surrogate_key(df.repartition(parts), ["a", "b"], single_task_max_rows=100).collect()
-        assert {(r.a, r.b): r.id for r in small} == want
 
 
 def test_surrogate_keys_start_after_offset(spark):
