@@ -24,7 +24,7 @@ from starmart.session import checkpointed, shuffle_partitions
 #: marks the frame that holds the dictionary
 DICTIONARY_MAGIC = (0x184D2A5D).to_bytes(4, "little")
 DICTIONARY_BYTES = 64 * 1024
-#: pages, and bytes of each, that the dictionary is built from
+#: pages, about, and bytes of each that the dictionary is built from
 SAMPLE_PAGES = 1_000
 SAMPLE_BYTES = 8 * 1024
 #: shorter payloads are always stored
@@ -108,11 +108,9 @@ def write_archives(
         F.coalesce(url_col, F.lit("")).alias("url"),
         F.encode(F.coalesce(payload_col, F.lit("")), "UTF-8").alias("payload"),
     )
-    sample = (
-        rows.select(F.substring("payload", 1, SAMPLE_BYTES).alias("start"), F.xxhash64("payload").alias("draw"))
-        .orderBy("draw", "start")
-        .limit(SAMPLE_PAGES)
-    )
+    share = SAMPLE_PAGES / max(rows.count(), 1)
+    draw = F.shiftrightunsigned(F.xxhash64("id", "payload"), 11) / float(2**53)
+    sample = rows.where(draw < share).select(F.substring("payload", 1, SAMPLE_BYTES).alias("start")).limit(2 * SAMPLE_PAGES)
     words = build_dictionary([bytes(row.start) for row in sample.collect() if row.start])
     rows = rows.withColumn("size", F.octet_length("payload")).withColumn("digest", F.sha2("payload", 256))
     firsts = small_side(
