@@ -8,7 +8,7 @@ are the analysis views that keep one row per delivered line instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import (
@@ -139,22 +139,29 @@ def _point(lat, lon):
     return F.when(usable, la_), F.when(usable, lo_)
 
 
-def la_incidents(la: DataFrame, descent_codes: DataFrame) -> DataFrame:
-    """One analysis row per western report line, repeats kept."""
+def victim_age_group() -> Column:
+    """The western victim's age group; an age that is missing, 0 or negative is unknown."""
     age = victim_age()
-    age_group = (
-        F.when(age.isNull() | (age <= 0), F.lit("UNKNOWN"))
-        .when(age >= 65, F.lit("65+"))
-    )
+    group = F.when(age.isNull() | (age <= 0), F.lit("UNKNOWN")).when(age >= 65, F.lit("65+"))
     for lo, hi, label in INCIDENT_AGE_BANDS:
-        age_group = age_group.when(age.between(lo, hi), F.lit(label))
+        group = group.when(age.between(lo, hi), F.lit(label))
+    return group
+
+
+def complaint_age_group(column: str) -> Column:
+    """An eastern age group as delivered, or unknown if it is not one of the known groups."""
+    return F.when(F.col(column).isin(*NYC_AGE_GROUPS), F.col(column)).otherwise(F.lit("UNKNOWN"))
+
+
+def la_incidents(la: DataFrame, descent_codes: DataFrame) -> DataFrame:
+    """One analysis row per western report line, repeats kept."""
     lat, lon = _point("lat", "lon")
     rows = la.select(
         F.col("dr_no").alias("incident_no"),
         mdy_date("date_occ").alias("occurred_on"),
         int_or_null("crm_cd").alias("crime_code"),
         F.col("crm_cd_desc").alias("crime_desc"),
-        age_group.alias("victim_age_group"),
+        victim_age_group().alias("victim_age_group"),
         "vict_descent",
         "area_name",
         "premis_desc",
@@ -183,10 +190,6 @@ def la_incidents(la: DataFrame, descent_codes: DataFrame) -> DataFrame:
 
 def nyc_incidents(nyc: DataFrame) -> DataFrame:
     """One analysis row per eastern complaint line, suspect and victim alike."""
-
-    def group(c):
-        return F.when(F.col(c).isin(*NYC_AGE_GROUPS), F.col(c)).otherwise(F.lit("UNKNOWN"))
-
     return nyc.select(
         F.col("cmplnt_num").cast("string").alias("incident_no"),
         mdy_or_fallback("cmplnt_fr_dt", "rpt_dt").alias("occurred_on"),
@@ -195,8 +198,8 @@ def nyc_incidents(nyc: DataFrame) -> DataFrame:
         F.col("law_cat_cd").alias("offense_level"),
         blank_to_null("susp_race").alias("suspect_race"),
         blank_to_null("vic_race").alias("victim_race"),
-        group("susp_age_group").alias("suspect_age_group"),
-        group("vic_age_group").alias("victim_age_group"),
+        complaint_age_group("susp_age_group").alias("suspect_age_group"),
+        complaint_age_group("vic_age_group").alias("victim_age_group"),
         blank_to_null("boro_nm").alias("borough"),
         F.col("prem_typ_desc").alias("premis_desc"),
         double_or_null("latitude").alias("latitude"),

@@ -9,6 +9,8 @@ the star, so dimension, fact and report jobs can run without a catalog.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +22,10 @@ from starmart.operators.quality import (
     table_counts,
     value_domain,
 )
-from starmart.plans import audits, dimensions, facts, reports
+from starmart.plans import audits, dimensions, facts, incidents, reports
 from starmart.plans.dimensions import NOT_AVAILABLE
 from starmart.plans.feeds import read_source
-from starmart.plans.schemas import DIMENSION_TABLES, FACT_TABLE, MAX_LENGTHS
+from starmart.plans.schemas import DIMENSION_COLUMNS, DIMENSION_TABLES, FACT_TABLE, MAX_LENGTHS
 
 
 def _la(spark, d):
@@ -57,13 +59,6 @@ def _fact_inputs(spark, d):
     return la, nyc, race, age, coords
 
 
-def _fact(spark, d):
-    la, nyc, race, age, coords = _fact_inputs(spark, d)
-    return facts.fact_crime(
-        facts.fact_la(la, race, age, coords), facts.fact_nyc(nyc, race, age, coords)
-    ), race
-
-
 def _fact_rows(spark, d):
     """The fact's rows without their own ids, for reports that never read them.
 
@@ -140,21 +135,54 @@ def surrogate_key_assign(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- facts ------------------------------------------------------------------
 
 
-def fact_la(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Western fact rows with the star's lookups and merges."""
-    la, _nyc_rows, race, age, coords = _fact_inputs(spark, source_dir)
-    return facts.fact_la(la, race, age, coords)
+def _write_fact(spark, d, database, cities):
+    """Write the dimensions that the fact refers to, then the rows of ``cities``."""
+    from starmart.plans.load import create_star
+    from starmart.sources.tables import read_table, truncate_tables, write_table
+
+    db = _database(spark, database)
+    create_star(spark, db)
+    # ids of an earlier fact would name other members of the new dimensions
+    truncate_tables(spark, db, [FACT_TABLE])
+    la, nyc, race, age, coords = _fact_inputs(spark, d)
+    for name, dim in (("d_race_type", race), ("d_age_group", age), ("d_coordinates", coords)):
+        write_table(dim.select("id", *[c for c, _ in DIMENSION_COLUMNS[name]]), db, name)
+    builders = {"la": (facts.fact_la, la), "nyc": (facts.fact_nyc, nyc)}
+    parts = [build(staged, race, age, coords) for build, staged in map(builders.get, cities)]
+    fact = surrogate_key(reduce(DataFrame.unionByName, parts), facts.FACT_NAMES)
+    write_table(fact.select("id", *facts.FACT_NAMES), db, FACT_TABLE, overwrite=False)
+    return read_table(spark, db, FACT_TABLE)
+
+
+def fact_la(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Write the western fact rows, with the star's lookups and merges, and return them."""
+    return _write_fact(spark, source_dir, database, ["la"]).drop("id")
+
 
+def fact_nyc(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Write the eastern fact rows, with the star's lookups and merges, and return them."""
+    return _write_fact(spark, source_dir, database, ["nyc"]).drop("id")
 
-def fact_nyc(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Eastern fact rows with the star's lookups and merges."""
-    _la_rows, nyc, race, age, coords = _fact_inputs(spark, source_dir)
-    return facts.fact_nyc(nyc, race, age, coords)
 
+def fact_crime(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Write the incident fact: both sources, each row with a unique id."""
+    return _write_fact(spark, source_dir, database, ["la", "nyc"])
 
-def fact_crime(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The incident fact: both sources, each row with a unique id."""
-    return _fact(spark, source_dir)[0]
+
+def _incident_rows(spark, d):
+    codes = read_source(spark, d, "descent_codes")
+    return incidents.incident_rows(_la(spark, d), _nyc(spark, d), codes)
+
+
+def suspect_victim_gender_fact(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Write the fact with one row per delivered line, suspect and victim sex included."""
+    return incidents.load_incidents(spark, _incident_rows(spark, source_dir), _database(spark, database))
+
+
+def fact_corrected(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Write the fact with one row per delivered line; return it without the sexes."""
+    fact = suspect_victim_gender_fact(spark, source_dir, database)
+    return fact.select(*[name for name, _ in incidents.INCIDENT_COLUMNS])
 
 
 def fact_la_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -297,6 +325,16 @@ def cities_side_by_side(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.cities_side_by_side(_fact_rows(spark, source_dir)[0])
 
 
+def report_trend_by_grain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidents per city over days, weeks, months and years, by nine attributes."""
+    return incidents.trend_by_grain(_incident_rows(spark, source_dir))
+
+
+def suspect_victim_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Suspects against victims by race, age group and sex, per city and year."""
+    return incidents.suspect_victim_matrix(_incident_rows(spark, source_dir))
+
+
 def suspect_victim_sex(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct eastern complaints per suspect sex, victim sex and premises."""
     return audits.complaints_by_sex(_nyc(spark, source_dir))
@@ -492,6 +530,13 @@ def load_star_drop(spark: SparkSession, source_dir: str, database: str | None =
     return load_star(spark, _feed_lines(spark, source_dir), _database(spark, database), mode="drop")
 
 
+def load_star_from_folder(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Full reload from a folder of delivered files; lines staged and set aside per file."""
+    from starmart.plans.load import load_folder
+
+    return load_folder(spark, folder, _database(spark, database))
+
+
 def daily_incremental_load(
     spark: SparkSession, source_dir: str, database: str | None = None, run_date=None
 ) -> DataFrame:

@@ -46,6 +46,8 @@ from starmart.plans.schemas import (
     table_columns,
 )
 from starmart.session import checkpoint_dir, checkpointed
+from starmart.sources.delimited import feed_of
+from starmart.sources.files import delivered_lines
 from starmart.sources.tables import (
     create_database,
     create_tables,
@@ -271,6 +273,24 @@ def load_star(spark: SparkSession, lines: DataFrame, database: str, mode: str =
     return row_counts(spark, database, STAR_TABLES)
 
 
+def load_folder(spark: SparkSession, folder: str, database: str, mode: str = "drop") -> DataFrame:
+    """Load the files below ``folder`` into the star and account for every line.
+
+    Files lie at ``landing/<feed>/...`` below the folder.  Returns ``(file_name, feed,
+    data_lines, staged_rows, rejected_rows)`` for each file that the star holds.
+    """
+    load_star(spark, delivered_lines(spark, folder), database, mode)
+    rejected = read_table(spark, database, REJECTS_TABLE).groupBy("file_name").agg(F.count("*").alias("rejected"))
+    rejected_rows = F.coalesce("rejected", F.lit(0))
+    return read_table(spark, database, LOADED_FILES_TABLE).join(rejected, "file_name", "left").select(
+        "file_name",
+        feed_of().alias("feed"),
+        (F.col("staged_rows") + rejected_rows).alias("data_lines"),
+        "staged_rows",
+        rejected_rows.alias("rejected_rows"),
+    )
+
+
 def append_delivery(spark: SparkSession, lines: DataFrame, database: str) -> DataFrame:
     """Stage a new delivery on top of loaded tables and add its members and facts.
 

@@ -7,7 +7,9 @@ aggregation, so a hot group never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import blank_to, relabel, year_bounds, year_text
@@ -137,3 +139,44 @@ def area_year_change(fact: DataFrame) -> DataFrame:
         F.col("total").cast("long").alias("total"),
         F.when(prev_year == F.col("year") - 1, F.col("total") - prev_total).cast("long").alias("change"),
     )
+
+
+#: dimension behind each id of the fact
+REFERENCES = {
+    "suspect_race_id": "d_race_type",
+    "vic_race_id": "d_race_type",
+    "suspect_age_id": "d_age_group",
+    "vic_age_id": "d_age_group",
+    "location_id": "d_coordinates",
+}
+
+
+def reference_check(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Per city and dimension id of the fact: rows whose id is NULL or names no member.
+
+    The fact is counted per id before the members are looked up.
+    """
+    refs = [
+        F.struct(F.lit(c).alias("column_nm"), F.lit(t).alias("table_nm"), F.col(c).alias("member_id"))
+        for c, t in REFERENCES.items()
+    ]
+    used = (
+        fact.select("crime_location", F.inline(F.array(*refs)))
+        .groupBy("crime_location", "column_nm", "table_nm", "member_id")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    members = reduce(
+        DataFrame.unionByName,
+        [dims[t].select(F.lit(t).alias("of"), "id", F.lit(True).alias("found")) for t in sorted(set(REFERENCES.values()))],
+    )
+    checked = lookup(used, members, [(F.col("table_nm"), "of"), (F.col("member_id"), "id")], {"found": "found"})
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+
+    missing = F.col("member_id").isNull()
+    return checked.groupBy("crime_location", "column_nm", "table_nm").agg(
+        F.sum("rows").alias("total"),
+        rows_where(missing).alias("null_ids"),
+        rows_where(~missing & F.col("found").isNull()).alias("unknown_ids"),
+    )

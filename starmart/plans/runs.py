@@ -24,7 +24,7 @@ from starmart.plans.load import (
     load_star,
     stage_lines,
 )
-from starmart.plans.schemas import FACT_TABLE, STAR_TABLES
+from starmart.plans.schemas import DIMENSION_TABLES, FACT_TABLE, STAR_TABLES
 from starmart.sources.tables import create_table, read_table, row_counts, write_table
 
 
@@ -65,6 +65,40 @@ def load_and_report(spark: SparkSession, lines: DataFrame, database: str) -> Dat
     return _summary(spark, database, steps)
 
 
+def stored_reports(spark: SparkSession, database: str) -> DataFrame:
+    """The load check and the three period reports of a stored star, in one table.
+
+    Returns ``(report, crime_location, label, year, total)``; only the stored dimensions
+    and the stored fact are read.
+    """
+    fact = read_table(spark, database, FACT_TABLE)
+    race = read_table(spark, database, "d_race_type")
+    none = F.lit(None).cast("string")
+    parts = [
+        ("check_table_counts", row_counts(spark, database, STAR_TABLES), none, "table_nm", none),
+        ("report_race_year_relabelled", reports.race_year_relabelled(fact, race), F.lit("NYC"), "suspect_race", "year"),
+        ("report_area_year", reports.area_year(fact), F.col("crime_location"), "area_or_boro", "year"),
+        ("report_type_year", reports.type_year(fact), F.lit("LAX"), "crime_desc", "year"),
+    ]
+    selected = [
+        df.select(
+            F.lit(name).alias("report"),
+            city.alias("crime_location"),
+            F.col(label).alias("label"),
+            (F.col(year) if isinstance(year, str) else year).alias("year"),
+            "total",
+        )
+        for name, df, city, label, year in parts
+    ]
+    return reduce(DataFrame.unionByName, selected)
+
+
+def stored_reference_check(spark: SparkSession, database: str) -> DataFrame:
+    """Facts of a stored star whose dimension ids are NULL or name no member."""
+    dims = {name: read_table(spark, database, name) for name in DIMENSION_TABLES}
+    return reports.reference_check(read_table(spark, database, FACT_TABLE), dims)
+
+
 def sample_feed(spark: SparkSession, lines: DataFrame, feed: str = "la", n: int = 1000) -> DataFrame:
     """The first ``n`` data lines of a feed read with header names and guessed types.
 
