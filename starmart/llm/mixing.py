@@ -8,6 +8,8 @@ order is held as key ranges with their word counts, so no source is sorted in on
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +20,6 @@ from starmart.session import checkpointed
 WEIGHTS = (5.0, 2.0, 1.0)
 #: most times that a document is used
 MAX_EPOCHS = 3
-#: documents that a key range holds on average
-RANGE_ROWS = 2_000
 
 
 def word_count(text: str = "text") -> Column:
@@ -75,8 +75,9 @@ def _cutoffs(rows: DataFrame, targets: DataFrame) -> DataFrame:
         "epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     ).withColumn("left", F.col("target") - F.col("epochs") * F.col("source_size"))
     targets = small_side(targets)
-    # 1 - exp(-key) spreads the keys evenly over the ranges
-    count = F.greatest(F.lit(1), F.lit(rows.count() // RANGE_ROWS))
+    # 1 - exp(-key) spreads the keys evenly over the ranges; with as many ranges as rows in
+    # each, both the list of ranges and the range that is sorted grow only with their root
+    count = F.lit(max(1, isqrt(rows.count())))
     rows = rows.withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * count))
     by_key = Window.partitionBy("source").orderBy("range")
     ranges = (
