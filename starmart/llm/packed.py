@@ -11,6 +11,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,8 @@ from starmart.session import checkpointed, shuffle_partitions
 BLOCK_IDS = 1 << 16
 #: words whose ids a worker remembers
 MEMORY_WORDS = 800_000
-#: new words that are encoded in one call
-CALL_WORDS = 200
-PUNCTUATION = ".,;:!?"
+#: characters that often close a word
+PUNCTUATION = ".,;:!?#$%&*"
 #: separators that Python takes for blanks and tokenizers do not
 _ODD_BLANKS = re.compile("[\x1c-\x1f]")
 
@@ -127,56 +127,55 @@ class Reader:
         return np.concatenate(parts) if parts else np.empty(0, np.uint32)
 
 
+class WordIds(dict):
+    """The ids of each word, encoded when it is first looked up.
+
+    Most new words are spelled from parts that are known or cheap: capitals as small letters,
+    closing punctuation by itself, and plain words by the model alone, where the tokenizer's
+    first steps would leave them as they are.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.plain = self._pieces(ascii_lowercase) == [ascii_lowercase]
+        self.lowers = self._pieces(ascii_uppercase) == [ascii_lowercase]
+        self.ends = "".join(c for c in PUNCTUATION if self._pieces(f"a{c}") == ["a", c])
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the model is given for a text."""
+        first, second = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = first.normalize_str(text) if first else text
+        return [piece for piece, _ in second.pre_tokenize_str(text)] if second else []
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.isalpha()
+        stem = word if letters else word.rstrip(self.ends)
+        if letters and word.isascii() and self.lowers and not word.islower():
+            ids = self[word.lower()]
+        elif letters and word.isascii() and self.plain and word.islower():
+            ids = np.array([token.id for token in self.model.tokenize(word)], "<u4").tobytes()
+        elif stem and stem != word and stem[-1].isalpha():
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
+
+
 class WordEncoder:
     """Encodes texts word by word, for tokenizers that never join characters across blanks."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        # whether "Word," can be looked up as "word" and ","
-        self.lowers = self._ids("A").tolist() == self._ids("a").tolist()
-        self.cuts = self._ids("a,").tolist() == [*self._ids("a").tolist(), *self._ids(",").tolist()]
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-
-    def _parts(self, word: str) -> tuple[str, str]:
-        stem = word.rstrip(PUNCTUATION) if self.cuts else word
-        stem = stem if stem and stem[-1].isalpha() else word
-        end = word[len(stem) :]
-        return stem.lower() if self.lowers and stem.isascii() else stem, end
-
-    def _learn_parts(self, parts: list[str]) -> None:
-        for at in range(0, len(parts), CALL_WORDS):
-            part = parts[at : at + CALL_WORDS]
-            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            ids = np.array(found.ids, np.uint32).tobytes()
-            ends = np.cumsum([len(word) + 1 for word in part])
-            first = np.array([start for start, _ in found.offsets], np.int64)
-            cuts = [0, *(4 * np.searchsorted(first, ends)).tolist()]
-            self.known.update(zip(part, [ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)], strict=True))
-
-    def _learn(self, words: list[str]) -> None:
-        parts = [self._parts(word) for word in words]
-        known = self.known
-        self._learn_parts(sorted({x for pair in parts for x in pair if x and x not in known}))
-        for word, (stem, end) in zip(words, parts, strict=True):
-            if word not in known:
-                known[word] = known[stem] + known[end] if end else known[stem]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        words = [None if _ODD_BLANKS.search(text) else text.split() for text in texts]
-        wanted = {word for found in words if found for word in found}
-        new = [word for word in wanted if word not in self.known]
-        if len(self.known) + 2 * len(new) > MEMORY_WORDS:
+        self.known = WordIds(self.tokenizer)
+
+    def encode(self, text: str) -> np.ndarray:
+        if _ODD_BLANKS.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        if len(self.known) > MEMORY_WORDS:
             self.known.clear()
-            new = list(wanted)
-        self._learn(new)
-        known = self.known
-        return [
-            self._ids(text) if found is None else np.frombuffer(b"".join([known[w] for w in found]), np.uint32)
-            for text, found in zip(texts, words, strict=True)
-        ]
+        return np.frombuffer(b"".join(map(self.known.__getitem__, text.split())), "<u4")
 
 
 @cache
@@ -213,9 +212,8 @@ def write_token_files(
                 words = encoder(tokenizer_path)
                 bits = max(1, (words.tokenizer.get_vocab_size() - 1).bit_length())
                 writer = Writer(folder, bits)
-            found = words.encode(batch["text"].to_pylist())
-            for doc_id, ids in zip(batch["id"].to_pylist(), found, strict=True):
-                writer.add(doc_id, np.append(ids, np.uint32(end_id)))
+            for doc_id, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+                writer.add(doc_id, np.append(words.encode(text), np.uint32(end_id)))
         if writer is not None:
             tokens = writer.close(batch["id"].type)
             first = pa.array(writer.doc_ids[:1], batch["id"].type)

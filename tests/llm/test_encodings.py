@@ -88,7 +88,7 @@ def test_token_files_of_no_documents(docs):
 def test_words_are_encoded_as_in_their_text(text):
     path = jobs.tokenizer_file("word_bpe_49k.json")
     exact = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
-    assert packed.encoder(path).encode([text])[0].tolist() == exact
+    assert packed.encoder(path).encode(text).tolist() == exact
 
 
 def test_top_k_equals_all_products(spark, monkeypatch):
