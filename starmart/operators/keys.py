@@ -72,11 +72,3 @@ def surrogate_key(
     out = tagged.withColumn(id_col, (F.lit(start) + offset + local).cast("long")).select(id_col, *keep)
     remember_rows(out, total)
     return out
-
-
-def append_keys(
-    df: DataFrame, order: Sequence, after: int | None, id_col: str = "id"
-) -> DataFrame:
-    """Number new rows after an existing maximum id (or from 0 when empty)."""
-    start = 0 if after is None else after + 1
-    return surrogate_key(df, order, id_col=id_col, start=start)

@@ -25,11 +25,6 @@ from starmart.session import small_enough
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
 
-def maybe_broadcast(dim: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only when the dimension is proven small."""
-    return F.broadcast(dim) if small_enough(dim, max_rows) else dim
-
-
 def lookup(
     df: DataFrame,
     dim: DataFrame,

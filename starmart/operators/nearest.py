@@ -1,9 +1,10 @@
 """Exact nearest-neighbour search on the sphere with a growing grid.
 
 Points and candidates are mapped to unit vectors and bucketed into cubic
-cells of edge ``c`` (a chord length).  Each candidate is copied into the 27
-cells around its own, so an equi-join on the cell id pairs every point with
-the candidates of its 3x3x3 block.  Any candidate outside that block is at
+cells of edge ``c`` (a chord length).  Points look into the 27 cells around
+their own (or, with too many candidates to broadcast, candidates are copied
+into them), so an equi-join on the cell id pairs every point with the
+candidates of its 3x3x3 block.  Any candidate outside that block is at
 least ``c`` away from the point in some axis, hence at chord distance at
 least ``c``: a point whose best distance is clearly below ``c`` is settled
 exactly.  The others go to the next round with cells ``factor`` times larger.
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.geo import EARTH_RADIUS_KM, chord_for_km, haversine_km, unit_vector
-from starmart.session import checkpointed
+from starmart.session import checkpointed, small_enough
 
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 
@@ -49,6 +50,7 @@ def nearest(
     factor: float = 4.0,
     tie_km: float = 1e-9,
     radius_km: float = EARTH_RADIUS_KM,
+    max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """The nearest candidate of every point, with its great-circle distance.
 
@@ -69,37 +71,37 @@ def nearest(
     offsets = F.array(
         *[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c")) for a, b, c in _OFFSETS]
     )
+    small = small_enough(cands, max_broadcast_rows)
+
+    def in_cells(df: DataFrame, prefix: str, size: float, around: bool) -> DataFrame:
+        """``df`` with its cell, or with one row for each of the 27 cells around it."""
+        rows = df.withColumn("_o", F.explode(offsets)) if around else df.withColumn("_o", offsets[13])
+        x, y, z = (_cell(F.col(f"{prefix}{axis}"), size) for axis in "xyz")
+        return rows.withColumns({"_gx": x + F.col("_o.a"), "_gy": y + F.col("_o.b"), "_gz": z + F.col("_o.c")}).drop(
+            "_o", *[f"{prefix}{axis}" for axis in "xyz"]
+        )
+
+    distance = haversine_km(F.col("_plat"), F.col("_plon"), F.col("_clat"), F.col("_clon"), radius_km)
+
+    def pairs(of: DataFrame, size: float) -> DataFrame:
+        # few candidates are sent to the points, so that no cell's points meet in one task
+        block = in_cells(cands, "_c", size, around=not small)
+        block = F.broadcast(block) if small else block
+        joined = in_cells(of, "_p", size, around=small).join(block, ["_gx", "_gy", "_gz"])
+        return joined.withColumn("distance_km", distance)
+
     settled: list[DataFrame] = []
     cell_km = start_km
     while True:
         size = min(chord_for_km(cell_km, radius_km), 2.0)
         last = size >= 2.0
-        block = cands.select("*", F.explode(offsets).alias("_o")).select(
-            *cols,
-            "_clat",
-            "_clon",
-            (_cell(F.col("_cx"), size) + F.col("_o.a")).alias("_gx"),
-            (_cell(F.col("_cy"), size) + F.col("_o.b")).alias("_gy"),
-            (_cell(F.col("_cz"), size) + F.col("_o.c")).alias("_gz"),
-        )
-        here = pending.select(
-            *keys,
-            "_plat",
-            "_plon",
-            _cell(F.col("_px"), size).alias("_gx"),
-            _cell(F.col("_py"), size).alias("_gy"),
-            _cell(F.col("_pz"), size).alias("_gz"),
-        )
-        distance = haversine_km(F.col("_plat"), F.col("_plon"), F.col("_clat"), F.col("_clon"), radius_km)
-        pairs = checkpointed(
-            here.join(block, ["_gx", "_gy", "_gz"]).select(*keys, *cols, distance.alias("distance_km"))
-        )
-        best = pairs.groupBy(*keys).agg(F.min("distance_km").alias("_best"))
+        # the pairs are made twice, for the least distance and for its ties, and never stored
+        best = checkpointed(pairs(pending, size).groupBy(*keys).agg(F.min("distance_km").alias("_best")))
         # every candidate outside the block is at least this far from the point
         reach_km = 2.0 * radius_km * math.asin(size / 2.0)
         sure = best if last else best.where(F.col("_best") + F.lit(tie_km) < F.lit(reach_km * (1 - 1e-9)))
         winners = (
-            pairs.join(sure, keys)
+            pairs(pending.join(sure, keys), size)
             .where(F.col("distance_km") <= F.col("_best") + F.lit(tie_km))
             .groupBy(*keys)
             .agg(F.min(F.struct(*[F.col(c) for c in cols], F.col("distance_km"))).alias("_w"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.schemas import LA_COLUMNS, NYC_COLUMNS, ZIP_COLUMNS
 from starmart.session import spread
-from starmart.sources.delimited import FeedFormat, classify, rejected, staged
+from starmart.sources.delimited import FeedFormat
 
 LA_FEED = FeedFormat("la", LA_COLUMNS, separator=",", quoted=True)
 NYC_FEED = FeedFormat("nyc", NYC_COLUMNS, separator=",", quoted=True)
@@ -27,6 +27,7 @@ REJECTS_COLUMNS = [
     ("line", "string"),
 ]
 
+
 def read_source(spark: SparkSession, source_dir: str, name: str, parallel: bool = False) -> DataFrame:
     """Read one source table ``<source_dir>/<name>.parquet``.
 
@@ -37,24 +38,3 @@ def read_source(spark: SparkSession, source_dir: str, name: str, parallel: bool
     """
     df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
     return spread(df) if parallel else df
-
-
-def stage_la(lines: DataFrame) -> DataFrame:
-    return staged(lines, LA_FEED)
-
-
-def stage_nyc(lines: DataFrame) -> DataFrame:
-    return staged(lines, NYC_FEED)
-
-
-def stage_zip(lines: DataFrame) -> DataFrame:
-    return staged(lines, ZIP_FEED)
-
-
-def quarantine(lines: DataFrame) -> DataFrame:
-    """Every data line of the three feeds that cannot be staged."""
-    return rejected(lines, FEEDS)
-
-
-def classify_all(lines: DataFrame) -> dict[str, DataFrame]:
-    return {fmt.feed: classify(lines, fmt) for fmt in FEEDS}

@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from starmart.functions import blank_to, int_or_null, mdy_date, mdy_or_fallback, year_text
 from starmart.operators.keys import surrogate_key
 from starmart.operators.lookups import lookup
+from starmart.operators.upsert import latest_per_key
 from starmart.plans.dimensions import GENDER_MEMBERS, NOT_AVAILABLE, UNKNOWN
 from starmart.plans.facts import complaint_age_group, victim_age_group
+from starmart.plans.load import append_members
+from starmart.session import checkpointed
 from starmart.sources.tables import create_tables, read_table, truncate_tables, write_table
 
 INCIDENT_TABLE = "f_incidents"
@@ -48,6 +51,11 @@ GENDER_COLUMNS = [
     ("vic_gender_id", "bigint"),
     ("vic_gender", "string"),
 ]
+CURRENT_TABLE = "f_current_incidents"
+#: what identifies an incident, and the order in which its lines count as newer
+INCIDENT_KEY = ["crime_location", "incident_no"]
+DELIVERY_ORDER = ["received_at", "file_name", "line_no"]
+DELIVERY_COLUMNS = [("received_at", "timestamp_ntz"), ("file_name", "string"), ("line_no", "bigint")]
 #: dimension tables of this fact and the columns that make a member
 MEMBER_COLUMNS = {
     "d_incident_race": ["race"],
@@ -75,11 +83,14 @@ def _gender(text: str) -> Column:
     return F.when(F.col(text).isin(*known), F.col(text)).otherwise(F.lit("U"))
 
 
-def incident_rows(la: DataFrame, nyc: DataFrame, descent_codes: DataFrame) -> DataFrame:
+def incident_rows(
+    la: DataFrame, nyc: DataFrame, descent_codes: DataFrame, also: Sequence[str] = ()
+) -> DataFrame:
     """Every staged line of both feeds with its labels; none is merged or repeated.
 
     ``descent_codes`` maps each ``descent_code`` to one ``descent_desc``.  The western feed
-    does not describe suspects, so theirs are unknown.
+    does not describe suspects, so theirs are unknown.  ``also`` names columns that both feeds
+    have and that are kept as they are.
     """
     described = lookup(
         la, descent_codes, [(F.col("vict_descent"), "descent_code")], {"descent_desc": "_vic_race"}
@@ -100,6 +111,7 @@ def incident_rows(la: DataFrame, nyc: DataFrame, descent_codes: DataFrame) -> Da
         F.col("dr_no").alias("incident_no"),
         F.lit("U").alias("suspect_gender"),
         _gender("vict_sex").alias("vic_gender"),
+        *also,
     )
     east = nyc.select(
         F.lit("NYC").alias("crime_location"),
@@ -117,6 +129,7 @@ def incident_rows(la: DataFrame, nyc: DataFrame, descent_codes: DataFrame) -> Da
         F.col("cmplnt_num").cast("string").alias("incident_no"),
         _gender("susp_sex").alias("suspect_gender"),
         _gender("vic_sex").alias("vic_gender"),
+        *also,
     )
     return west.unionByName(east)
 
@@ -154,11 +167,14 @@ def with_member_ids(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return lookup(rows, points, [(given, "point")], {"id": "location_id"})
 
 
+def _member_layouts() -> dict[str, list[tuple[str, str]]]:
+    return {t: [("id", "bigint"), *[(c, "string") for c in cs]] for t, cs in MEMBER_COLUMNS.items()}
+
+
 def load_incidents(spark: SparkSession, rows: DataFrame, database: str) -> DataFrame:
     """Replace the stored incident fact by ``rows``, its dimensions first; return the table."""
     columns = [*INCIDENT_COLUMNS, *GENDER_COLUMNS]
-    layouts = {t: [("id", "bigint"), *[(c, "string") for c in cs]] for t, cs in MEMBER_COLUMNS.items()}
-    create_tables(spark, database, {**layouts, INCIDENT_TABLE: columns})
+    create_tables(spark, database, {**_member_layouts(), INCIDENT_TABLE: columns})
     # its ids would name other members of the new dimensions
     truncate_tables(spark, database, [INCIDENT_TABLE])
     for table, members in _members(spark, rows).items():
@@ -171,6 +187,45 @@ def load_incidents(spark: SparkSession, rows: DataFrame, database: str) -> DataF
     return read_table(spark, database, INCIDENT_TABLE)
 
 
+# ---- the current version of each incident -----------------------------------
+
+
+def merge_incidents(
+    spark: SparkSession, la: DataFrame, nyc: DataFrame, descent_codes: DataFrame, database: str
+) -> DataFrame:
+    """Merge staged lines into the stored fact that holds one current row per incident.
+
+    ``la`` and ``nyc`` are staged lines with their ``file_name``, ``line_no`` and
+    ``received_at``.  The line received last describes an incident, then the one of the greater
+    file name and line number; lines without an incident number are skipped.  So deliveries can
+    come in any order, and merging one again leaves the table untouched.  Incidents and
+    dimension members keep their ids; unseen members are added before the fact names them.
+    """
+    columns = [*INCIDENT_COLUMNS, *GENDER_COLUMNS, *DELIVERY_COLUMNS]
+    create_tables(spark, database, {**_member_layouts(), CURRENT_TABLE: columns})
+    rows = incident_rows(la, nyc, descent_codes, also=DELIVERY_ORDER).where(F.col("incident_no").isNotNull())
+    latest = latest_per_key(rows, INCIDENT_KEY, DELIVERY_ORDER)
+    current = read_table(spark, database, CURRENT_TABLE)
+    held = current.select("id", *INCIDENT_KEY, F.struct(*DELIVERY_ORDER).alias("held"))
+    newer = F.col("held").isNull() | (F.struct(*DELIVERY_ORDER) > F.col("held"))
+    changed = checkpointed(latest.join(held, INCIDENT_KEY, "left").where(newer).drop("held"))
+    if changed.isEmpty():
+        return current
+    for table, members in _members(spark, changed).items():
+        append_members(spark, database, table, members, MEMBER_COLUMNS[table])
+    stored = {table: read_table(spark, database, table) for table in MEMBER_COLUMNS}
+    top = current.agg(F.max("id")).first()[0]
+    new_id = F.monotonically_increasing_id() + F.lit(0 if top is None else top + 1)
+    found = with_member_ids(changed.withColumnRenamed("id", "held_id"), stored)
+    found = found.withColumn("id", F.coalesce("held_id", new_id))
+    names = [name for name, _ in columns]
+    kept = current.join(changed.select(*INCIDENT_KEY), INCIDENT_KEY, "left_anti")
+    # stored apart first, as one job cannot read a table and replace it
+    merged = checkpointed(kept.select(*names).unionByName(found.select(*names)))
+    write_table(merged, database, CURRENT_TABLE)
+    return read_table(spark, database, CURRENT_TABLE)
+
+
 # ---- reports ----------------------------------------------------------------
 
 

@@ -185,6 +185,17 @@ def fact_corrected(spark: SparkSession, source_dir: str, database: str | None =
     return fact.select(*[name for name, _ in incidents.INCIDENT_COLUMNS])
 
 
+def fact_current_incidents(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Merge the delivered lines into the fact with one current row per incident; return it."""
+    from starmart.plans.feeds import LA_FEED, NYC_FEED
+    from starmart.sources.delimited import classify
+
+    lines, codes = _feed_lines(spark, source_dir), read_source(spark, source_dir, "descent_codes")
+    la, nyc = (classify(lines, feed).where("reason IS NULL") for feed in (LA_FEED, NYC_FEED))
+    fact = incidents.merge_incidents(spark, la, nyc, codes, _database(spark, database))
+    return fact.select(*[name for name, _ in incidents.INCIDENT_COLUMNS], "received_at")
+
+
 def fact_la_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
     """One analysis row per western report line."""
     return facts.la_incidents(_la(spark, source_dir), read_source(spark, source_dir, "descent_codes"))

@@ -21,6 +21,8 @@ delivery's fact rows are appended.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +35,6 @@ from starmart.plans.feeds import (
     REJECTS_COLUMNS,
     REJECTS_TABLE,
     STAGING_OF_FEED,
-    classify,
 )
 from starmart.plans.reports import source_counts
 from starmart.plans.schemas import (
@@ -46,7 +47,7 @@ from starmart.plans.schemas import (
     table_columns,
 )
 from starmart.session import checkpoint_dir, checkpointed
-from starmart.sources.delimited import feed_of
+from starmart.sources.delimited import classify, feed_of
 from starmart.sources.files import delivered_lines
 from starmart.sources.tables import (
     create_database,
@@ -107,21 +108,30 @@ def _reset_order() -> list[str]:
 # ---- phase 1: staging -------------------------------------------------------
 
 
+def parse_feeds(lines: DataFrame, feeds=FEEDS) -> dict[str, DataFrame]:
+    """The classified lines of each feed, persisted so that later steps do not parse again."""
+    return {fmt.feed: classify(lines, fmt).persist() for fmt in feeds}
+
+
 def stage_lines(
     spark: SparkSession,
     lines: DataFrame,
     database: str,
     overwrite: bool = True,
     feeds=FEEDS,
+    parsed: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Parse lines into the staging tables and the rejects; return rows written per table."""
+    """Parse lines into the staging tables and the rejects; return rows written per table.
+
+    ``parsed`` can give the feeds' lines as ``parse_feeds`` returns them; they stay persisted.
+    """
     names = [STAGING_OF_FEED[fmt.feed] for fmt in feeds]
     before = {n: read_table(spark, database, n).count() for n in names} if not overwrite else {}
-    rejects, parsed = None, []
+    own = {} if parsed else parse_feeds(lines, feeds)
+    rejects = None
     for fmt in feeds:
-        # parse once; both the staged rows and the set-aside lines come from it
-        rows = classify(lines, fmt).persist()
-        parsed.append(rows)
+        # parsed once; both the staged rows and the set-aside lines come from it
+        rows = (parsed or own)[fmt.feed]
         good = rows.where(F.col("reason").isNull()).select(*[n for n, _ in fmt.columns])
         write_table(good, database, STAGING_OF_FEED[fmt.feed], overwrite=overwrite)
         bad = rows.where(F.col("reason").isNotNull()).select(
@@ -134,7 +144,7 @@ def stage_lines(
         others = read_table(spark, database, REJECTS_TABLE).where(~staged)
         rejects = rejects.unionByName(checkpointed(others))
     write_table(rejects, database, REJECTS_TABLE, overwrite=overwrite)
-    for rows in parsed:
+    for rows in own.values():
         rows.unpersist()
     counts = row_counts(spark, database, names)
     if before:
@@ -177,21 +187,24 @@ def stored_dimensions(spark: SparkSession, database: str) -> dict[str, DataFrame
     return {name: read_table(spark, database, name) for name in DIMENSION_TABLES}
 
 
+def append_members(
+    spark: SparkSession, database: str, table: str, members: DataFrame, names: list[str], order: list | None = None
+) -> None:
+    """Add the members that a stored dimension lacks, numbered after its greatest id."""
+    current = read_table(spark, database, table)
+    same = reduce(and_, [members[c].eqNullSafe(current[c]) for c in names])
+    unseen = members.join(current, same, "left_anti")
+    top = current.agg(F.max("id")).first()[0]
+    keyed = surrogate_key(unseen, order or names, start=0 if top is None else top + 1)
+    write_table(keyed.select("id", *names), database, table, overwrite=False)
+
+
 def append_dimensions(spark: SparkSession, database: str, la: DataFrame, nyc: DataFrame, zips: DataFrame) -> DataFrame:
     """Add members not seen before, numbered after the current maximum id."""
     members = dimensions.build_members(spark, la, nyc, zips)
     for name in DIMENSION_TABLES:
-        current = read_table(spark, database, name)
-        cols = [c for c, _ in DIMENSION_COLUMNS[name]]
-        cond = None
-        for c in cols:
-            e = members[name][c].eqNullSafe(current[c])
-            cond = e if cond is None else cond & e
-        unseen = members[name].join(current, cond, "left_anti")
-        top = current.agg(F.max("id")).first()[0]
-        start = 0 if top is None else top + 1
-        keyed = surrogate_key(unseen, ID_ORDER[name], start=start)
-        write_table(keyed.select(*_dimension_columns(name)), database, name, overwrite=False)
+        names = [c for c, _ in DIMENSION_COLUMNS[name]]
+        append_members(spark, database, name, members[name], names, ID_ORDER[name])
     return row_counts(spark, database, DIMENSION_TABLES)
 
 
@@ -298,13 +311,15 @@ def append_delivery(spark: SparkSession, lines: DataFrame, database: str) -> Dat
     """
     create_star(spark, database)
     _start_append(spark, database)
-    new = {fmt.feed: classify(lines, fmt).where(F.col("reason").isNull()) for fmt in FEEDS}
-    stage_lines(spark, lines, database, overwrite=False)
-    la = new["la"].select(*[n for n, _ in FEEDS[0].columns])
-    nyc = new["nyc"].select(*[n for n, _ in FEEDS[1].columns])
-    zips = new["zip"].select(*[n for n, _ in FEEDS[2].columns])
+    parsed = parse_feeds(lines)
+    stage_lines(spark, lines, database, overwrite=False, parsed=parsed)
+    la, nyc, zips = (
+        parsed[fmt.feed].where(F.col("reason").isNull()).select(*[n for n, _ in fmt.columns]) for fmt in FEEDS
+    )
     append_dimensions(spark, database, la, nyc, zips)
     append_fact(spark, database, la, nyc)
+    for rows in parsed.values():
+        rows.unpersist()
     _finish_load(spark, lines, database)
     return row_counts(spark, database, STAR_TABLES)
 
@@ -335,25 +350,11 @@ def daily_load(spark: SparkSession, lines: DataFrame, database: str, run_date) -
     day = F.lit(run_date).cast("date")
     window = files_received(lines, F.date_sub(day, 1), day)
     done = read_table(spark, database, LOADED_FILES_TABLE).select("file_name")
-    todo = window.join(done, "file_name", "left_anti")
-    batch = lines.join(todo.select("file_name"), "file_name", "left_semi")
-    parsed = {fmt.feed: classify(batch, fmt) for fmt in FEEDS[:2]}
-    staged_per_file = None
-    for rows in parsed.values():
-        per_file = rows.where(F.col("reason").isNull()).groupBy("file_name").agg(
-            F.count(F.lit(1)).alias("staged_rows")
-        )
-        staged_per_file = per_file if staged_per_file is None else staged_per_file.unionByName(per_file)
-    # materialise this run's file list before the loaded-files table changes
-    report = checkpointed(
-        todo.join(staged_per_file, "file_name", "left").select(
-            "file_name",
-            "received_at",
-            F.coalesce("staged_rows", F.lit(0)).cast("long").alias("staged_rows"),
-        )
-    )
-    append_delivery(spark, batch.join(report.select("file_name"), "file_name", "left_semi"), database)
-    return report
+    # materialised before the loaded-files table changes
+    todo = checkpointed(window.join(done, "file_name", "left_anti").select("file_name"))
+    append_delivery(spark, lines.join(todo, "file_name", "left_semi"), database)
+    loaded = read_table(spark, database, LOADED_FILES_TABLE).join(todo, "file_name", "left_semi")
+    return loaded.select("file_name", "received_at", "staged_rows")
 
 
 def current_reports(spark: SparkSession, lines: DataFrame, database: str, table: str = "current_reports") -> DataFrame:

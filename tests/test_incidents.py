@@ -57,6 +57,52 @@ def test_each_line_is_one_fact_row(spark, rows):
     assert points[None, None] is None and len({*points.values()} - {None}) == 2
 
 
+def test_current_incidents_follow_deliveries_in_any_order(spark):
+    # made-up lines: report 1 is corrected by b, equally old lines go by file and line, 9 has no number
+    at = [dt.datetime(2016, 2, day) for day in (1, 2, 3)]
+    west = [
+        ({"dr_no": "1", "crm_cd": "510", "vict_descent": "B", "lat": "1", "lon": "2"}, ("a", 2, at[0])),
+        ({"dr_no": "1", "crm_cd": "624", "vict_descent": None, "lat": None, "lon": "2"}, ("b", 2, at[1])),
+        ({"dr_no": "2", "crm_cd": "1"}, ("b", 3, at[1])),
+        ({"dr_no": "2", "crm_cd": "2"}, ("b", 10, at[1])),
+        ({"dr_no": None, "crm_cd": "9"}, ("b", 11, at[1])),
+    ]
+    east = [({"cmplnt_num": Decimal(1), "pd_cd": code, "vic_race": race}, (file, 2, at[2])) for code, race, file in ((5, "X", "c"), (6, "Y", "d"))]
+    origin = [("file_name", "string"), ("line_no", "bigint"), ("received_at", "timestamp_ntz")]
+    codes = spark.createDataFrame([("B", "Black")], "descent_code string, descent_desc string")
+
+    def merge(database, files):
+        def frame(columns, given):
+            rows = [(*[r.get(n) for n, _ in columns], *where) for r, where in given if where[0] in files]
+            return spark.createDataFrame(rows, ddl([*columns, *origin]))
+
+        return incidents.merge_incidents(spark, frame(LA_COLUMNS, west), frame(NYC_COLUMNS, east), codes, database).collect()
+
+    def labels(stored):
+        return {(r.crime_location, r.incident_no): (r.crime_code, r.vic_race, r.latitude, r.received_at) for r in stored}
+
+    want = {
+        ("LAX", "1"): (624, "UNKNOWN", None, at[1]),
+        ("LAX", "2"): (2, "UNKNOWN", None, at[1]),
+        ("NYC", "1"): (6, "Y", None, at[2]),
+    }
+    ours = new_database(spark)
+    first = merge(ours, "a")
+    assert labels(first) == {("LAX", "1"): (510, "Black", "1", at[0])}
+    merge(ours, "c")
+    stored = merge(ours, "bd")
+    assert labels(stored) == want and len({r.id for r in stored}) == 3
+    assert {r.id for r in stored if r.crime_location == "LAX" and r.incident_no == "1"} == {first[0].id}
+    races = {r.race: r.id for r in read_table(spark, ours, "d_incident_race").collect()}
+    assert races.keys() == {"UNKNOWN", "Black", "X", "Y"}
+    assert all(races[r.vic_race] == r.vic_race_id for r in stored)
+    assert sorted(merge(ours, "abcd")) == sorted(stored)
+    other = new_database(spark)
+    for file in "dcba":
+        backwards = merge(other, file)
+    assert labels(backwards) == want
+
+
 def test_trend_periods(rows):
     got = {
         (r.grain, r.period_start): r.total

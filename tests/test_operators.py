@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -108,7 +109,8 @@ def _haversine(a, b, c, d):
     return 2 * EARTH_RADIUS_KM * math.asin(math.sqrt(min(1.0, h)))
 
 
-def test_nearest_matches_brute_force(spark):
+@pytest.mark.parametrize("broadcast_rows", [1_000_000, 0])
+def test_nearest_matches_brute_force(spark, broadcast_rows):
     rnd = random.Random(3)
     # made-up candidate places: a dense cluster, a sparse spread and exact twins
     cands = [(f"{i:05d}", f"C{i}", "ST", 34 + rnd.random() * 0.05, -118 + rnd.random() * 0.05) for i in range(60)]
@@ -118,7 +120,8 @@ def test_nearest_matches_brute_force(spark):
     points += [("far", -80.0, 0.0), ("antipode", -34.0, 62.0), ("twin", 10.0, 10.0), ("pole", 90.0, 0.0)]
     pdf = spark.createDataFrame(points, "key string, lat double, lon double")
     cdf = spark.createDataFrame(cands, "zip string, city string, state string, lat double, lon double")
-    got = {r.key: (r.zip, r.distance_km) for r in nearest(pdf, ["key"], cdf, ["zip", "city", "state"]).collect()}
+    found = nearest(pdf, ["key"], cdf, ["zip", "city", "state"], max_broadcast_rows=broadcast_rows)
+    got = {r.key: (r.zip, r.distance_km) for r in found.collect()}
     assert len(got) == len(points)
     for key, la, lo in points:
         dists = [(_haversine(la, lo, c[3], c[4]), c[0], c[1], c[2]) for c in cands]
