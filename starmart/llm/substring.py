@@ -48,6 +48,8 @@ class Windows:
 
     def anchor_places(self) -> np.ndarray:
         """The anchors of all windows, each place in the texts once."""
+        if not len(self.inside):  # too few words for a window
+            return self.grams[:0]
         pad = np.zeros(self.width - 1, np.uint64)
         own = np.concatenate([pad, np.where(self.inside, self.anchors, 0).astype(np.uint64), pad])
         best = running(own, self.width, np.maximum)

@@ -168,6 +168,13 @@ def test_a_full_sketch_loses_no_window(docs, monkeypatch):
     assert {(r.doc_id, r.text or ""): r.kept for r in rows} == plain_removal(docs.collect(), 20)
 
 
+@pytest.mark.parametrize("text", ["", None, "ten words are too few to hold even one window"])
+def test_texts_without_a_window_stay_whole(spark, text):
+    table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = substring.remove_repeated_windows(table).first()
+    assert (row.n_words, row.n_removed, row.kept) == (len((text or "").split()), 0, text or "")
+
+
 def plain_targets(sizes: dict) -> dict:
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: mixing.WEIGHTS[i % 3] for i, s in enumerate(order)}
