@@ -107,6 +107,7 @@ def quality_ledger(spark: SparkSession, source: str) -> DataFrame:
         (~base_failed & quality.passes("v1")).alias("kept"),
         "n_lines",
         "failures",
+        "n_dup_line_words",
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starmart.llm.common import evaluated_once, small_side
 
 BLANKS = " \t\n\x0b\x0c\r"
+_GAP = r"[\x20\x09-\x0D]+"
 #: words of the windows that count as repeated within a text
 REPEAT_WORDS = 8
 
@@ -20,7 +21,7 @@ RULES: dict[str, str] = {
     "few_words": "n_words < 20",
     "repeated_words": "100 * n_repeat_words > 30 * n_words",
     "many_symbols": "10 * n_symbols > 3 * n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    "repeated_lines": "10 * n_dup_line_words > 3 * n_words",
     "word_length": "word_chars < 2 * n_words OR word_chars > 20 * n_words",
 }
 #: policies by version: the rules that reject a text
@@ -38,16 +39,18 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with the measurements the rules read; null text has no words.
 
     Added: ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_lines``
-    (lines with a word), ``n_dup_lines`` (those equal to an earlier one) and
-    ``n_repeat_words`` (words in windows of ``REPEAT_WORDS`` words that the text has
-    twice or more).  Columns of these names are replaced.
+    (lines with a word), ``n_dup_lines`` (those equal to an earlier one),
+    ``n_dup_line_words`` (the words in them, as one short line can be a third of the lines
+    of a long text) and ``n_repeat_words`` (words in windows of ``REPEAT_WORDS`` words that
+    the text has twice or more).  Columns of these names are replaced.
     """
     own = docs.columns
     text = F.btrim(F.coalesce(text_col, F.lit("")), F.lit(BLANKS))
     lines = F.filter(F.split("_text", "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
+    different = F.btrim(F.array_join(F.array_distinct("_lines"), "\n"), F.lit(BLANKS))
     rows = (
         docs.withColumn("_text", text)
-        .withColumn("_words", F.split("_text", r"[\x20\x09-\x0D]+"))
+        .withColumn("_words", F.split("_text", _GAP))
         .withColumn("n_words", F.when(F.col("_text") == "", 0).otherwise(F.size("_words")).cast("long"))
         .withColumn("word_chars", F.length(F.array_join("_words", "")).cast("long"))
         .withColumn("n_symbols", F.regexp_count("_text", F.lit(r"[#*$%&|<>]")).cast("long"))
@@ -56,6 +59,10 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         .withColumn("_lines", lines)
         .withColumn("n_lines", F.size("_lines").cast("long"))
         .withColumn("n_dup_lines", F.col("n_lines") - F.size(F.array_distinct("_lines")))
+        .withColumn(
+            "n_dup_line_words",
+            F.when(F.col("n_dup_lines") > 0, F.col("n_words") - F.size(F.split(different, _GAP))).otherwise(0).cast("long"),
+        )
         .withColumn("_hash", F.transform("_words", lambda word: F.xxhash64(word)))
     )
     # hashes of two, four and eight consecutive words
@@ -82,7 +89,7 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "_at", _next("_at", 1), lambda a, b: F.least(F.lit(REPEAT_WORDS), F.coalesce(b - a, F.lit(REPEAT_WORDS)))
     )
     total = F.aggregate(covered, F.lit(0), lambda a, b: a + b)
-    added = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines"]
+    added = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_dup_line_words"]
     return rows.select(
         *[c for c in own if c not in {*added, "n_repeat_words"}],
         *added,

@@ -112,12 +112,14 @@ def plain_measures(text: str | None) -> tuple:
     covered = {i + k for i, w in enumerate(windows) if often[w] > 1 for k in range(8)}
     lines = [line for line in (text or "").split("\n") if BLANK.search(line)]
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
+    again = [line for i, line in enumerate(lines) if line in lines[:i]]
+    held = sum(len(BLANK.findall(line)) for line in again)
+    return len(words), sum(map(len, words)), symbols, len(again), held, len(covered)
 
 
 def test_quality_ledger(docs, empty):
     rows = quality.ledger(docs.withColumn("n_words", F.lit("clash"))).collect()
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_dup_line_words", "n_repeat_words"]
     assert len(rows) == docs.count()
     for row in rows:
         assert tuple(row[n] for n in names) == plain_measures(row.text), row.text
@@ -126,6 +128,15 @@ def test_quality_ledger(docs, empty):
     assert quality.ledger(empty).count() == 0
 
 
+def test_repeated_lines_are_judged_by_their_words(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    texts_kept = {f"see the notes\n{long}\nsee the notes": True, f"{long}\n{long}\nsee the notes": False}
+    ledger = quality.ledger(spark.createDataFrame([(text,) for text in texts_kept], "text string"))
+    bit = 1 << list(quality.RULES).index("repeated_lines")
+    assert {r.text: not r.failures & bit for r in ledger.collect()} == texts_kept
+    assert {r.text: r.kept for r in ledger.select("text", quality.passes("v1").alias("kept")).collect()} == texts_kept
+
+
 def test_ablations_count_what_one_rule_rejects(docs):
     ledger = quality.ledger(docs)
     rows = [r.failures & quality.policy_mask("v1") for r in ledger.collect()]
