@@ -25,7 +25,8 @@ def block_top_k(
 ) -> tuple[list, list, list]:
     """Columns query, id and score of each query's ``k`` best vectors of one block.
 
-    Ties go to the smaller id, and vectors with the query's own id are left out.
+    Ties go to the smaller id, and vectors with the query's own id are left out.  An id that
+    several vectors share is found once, by the best of them.
     """
     largest = float(np.abs(vectors).max(initial=0)) * float(np.abs(queries).max(initial=0))
     if largest * vectors.shape[1] < 2**53:  # exact, and faster than integers
@@ -33,6 +34,7 @@ def block_top_k(
     lists = np.argsort(vectors, axis=0)
     n, dimensions = vectors.shape
     every = np.arange(dimensions)
+    shared = len(np.unique(ids)) < n
     found: tuple[list, list, list] = ([], [], [])
     for query, own in zip(queries, query_ids, strict=True):
         rising = query < 0
@@ -46,7 +48,10 @@ def block_top_k(
             fresh = np.flatnonzero(fresh & ~seen)
             seen[fresh] = True
             best, scores = np.concatenate([best, fresh]), np.concatenate([scores, vectors[fresh] @ query])
-            order = np.lexsort((ids[best], -scores))[:k]
+            order = np.lexsort((ids[best], -scores))
+            if shared:
+                order = order[np.sort(np.unique(ids[best[order]], return_index=True)[1])]
+            order = order[:k]
             best, scores = best[order], scores[order]
             if depth == n:
                 break
@@ -66,7 +71,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     Both tables have ``id`` (long) and ``vector`` (array of long).  A query is compared with
     the vectors of its own length, except those with its id, and has fewer rows if there are
-    fewer.  Rows with a null id or vector, or with a null in it, take no part.
+    fewer.  Rows with a null id or vector, or with a null in it, take no part.  Rows of equal
+    id count as one, in both tables: a pair of ids has the best score of all their vectors.
     """
     usable = F.col("id").isNotNull() & ~F.exists("vector", lambda x: x.isNull())
     vectors = checkpointed(vectors.select("id", "vector").where(usable))
@@ -98,6 +104,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     found = pairs.groupBy("block", "queries", "length").applyInArrow(
         search, "query_id long, id long, score long"
     )
+    # a repeated query finds its vectors once for each of its rows
+    found = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "id", "score")

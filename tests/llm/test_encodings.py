@@ -112,6 +112,18 @@ def test_top_k_equals_all_products(spark, monkeypatch):
     assert got == want
 
 
+def test_rows_of_equal_id_count_once_in_top_k(spark):
+    rng = np.random.default_rng(4)
+    schema = "id long, vector array<long>"
+    table = spark.createDataFrame([(i, rng.integers(-9, 10, 6).tolist()) for i in range(200)], schema)
+    twice = table.unionAll(table)
+    once = topk.top_k(table, table.where("id % 20 = 0"), 5).collect()
+    assert sorted(topk.top_k(twice, twice.where("id % 20 = 0"), 5).collect()) == sorted(once)
+    vectors = spark.createDataFrame([(1, [1, 0]), (2, [5, 0]), (2, [4, 0]), (3, [3, 0])], schema)
+    queries = spark.createDataFrame([(9, [1, 0]), (9, [0, 1])], schema)
+    assert sorted(topk.top_k(vectors, queries, 2).collect()) == [(9, 1, 2, 5), (9, 2, 3, 3)]
+
+
 def test_archives_give_back_every_page(spark):
     rng = random.Random(5)
     long = ["".join(rng.choices("<div>é</p> abc", k=400)) for _ in range(30)]
