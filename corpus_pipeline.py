@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starmart.llm import bpe, mixing, quality, secrets, simhash
 from starmart.llm.common import new_folder, remove_folder
 from starmart.llm.jobs import tokenizer_file
+from starmart.session import checkpointed
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,10 +23,16 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop near copies: of each SimHash group the document with the smallest id stays."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=4, max_bits=4)
-    copies = groups.where("id != component").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Drop near copies: of each SimHash group one row stays, that with the smallest id.
+
+    Rows are told apart by a key of their own, so repeated rows and copies without an id
+    are dropped as well; a row without an id stays only if no row of its group has one.
+    """
+    rows = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = simhash.near_duplicate_groups(rows, shingle_words=4, max_bits=4, id_col="_row")
+    named = groups.withColumnRenamed("id", "_row").join(rows.select("_row", "doc_id"), "_row")
+    first = named.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

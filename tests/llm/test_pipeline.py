@@ -21,6 +21,14 @@ def test_each_stage_takes_effect(spark, sf001):
     assert 1 < copies <= 3
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(5, one), (5, one), (3, one), (None, one), (None, two), (None, two), (7, three), (7, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(one, 3), (two, None), (three, 7)]
+
+
 def test_the_pipeline_gives_exact_ids(spark, sf0001):
     rows = corpus_pipeline.run(spark, sf0001)
     assert rows.count() > 0
