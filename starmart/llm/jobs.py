@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, language, mixing, packed, quality, secrets, simhash, substring, topk, warc
+from starmart.llm import bpe, filters, language, mixing, packed, pages, quality, secrets, simhash, substring, topk, warc
 from starmart.llm.common import new_folder
 
 #: id that ends each document in token files
@@ -138,3 +138,15 @@ def web_archives(spark: SparkSession, source: str) -> DataFrame:
     return warc.read_archives(written).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def main_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Every page's main text, without what surrounds the article."""
+    rows = pages.main_texts(_table(spark, source, "pages").select("page_id", "url", "html"))
+    return rows.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def filter_interactions(spark: SparkSession, source: str) -> DataFrame:
+    """What each of five text filters removes per source, in every order of the filters."""
+    docs, labels = _table(spark, source, "documents"), _table(spark, source, "labels")
+    return filters.filter_interactions(docs.select("doc_id", "source", "text"), labels)
