@@ -131,7 +131,8 @@ class WordIds(dict):
     """The ids of each word, encoded when it is first looked up.
 
     Most new words are spelled from parts that are known or cheap: capitals as small letters,
-    closing punctuation by itself, and plain words by the model alone, where the tokenizer's
+    closing punctuation by itself if it follows a letter (a capital can become a small letter
+    and a mark, which stays with the punctuation), and plain words by the model alone, where the tokenizer's
     first steps would leave them as they are.
     """
 
@@ -144,9 +145,11 @@ class WordIds(dict):
 
     def _pieces(self, text: str) -> list[str]:
         """What the model is given for a text."""
-        first, second = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        text = first.normalize_str(text) if first else text
-        return [piece for piece, _ in second.pre_tokenize_str(text)] if second else []
+        second = self.tokenizer.pre_tokenizer
+        return [piece for piece, _ in second.pre_tokenize_str(self._normalized(text))] if second else []
+
+    def _normalized(self, text: str) -> str:
+        return self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
 
     def __missing__(self, word: str) -> bytes:
         letters = word.isalpha()
@@ -155,7 +158,7 @@ class WordIds(dict):
             ids = self[word.lower()]
         elif letters and word.isascii() and self.plain and word.islower():
             ids = np.array([token.id for token in self.model.tokenize(word)], "<u4").tobytes()
-        elif stem and stem != word and stem[-1].isalpha():
+        elif stem and stem != word and self._normalized(stem)[-1:].isalpha():
             ids = self[stem] + self[word[len(stem) :]]
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
