@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 
 from starmart.functions import blank_to, utf8_length
 
+#: rows that one array stands for when counts are expanded to rows
+EXPAND_ROWS = 1_000
+
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count of each table: ``(total, table_nm)``; 0 for an empty one."""
@@ -30,10 +33,14 @@ def repeated_groups(df: DataFrame, keys: Sequence[str], name: str = "cnt") -> Da
     """One row per member of each group of ``keys`` holding two or more rows.
 
     The output holds only the keys and the group size, so a grouped count
-    expanded ``cnt`` times gives it without a window or a join back.
+    expanded ``cnt`` times gives it without a window or a join back.  A large
+    group is expanded in blocks, so that no array is as long as the group.
     """
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > 1)
-    return sizes.select(*keys, name, F.explode(F.sequence(F.lit(1), F.col(name)))).drop("col")
+    before = F.explode(F.sequence(F.lit(0).cast("long"), F.col(name) - 1, F.lit(EXPAND_ROWS).cast("long")))
+    blocks = sizes.select(*keys, name, before.alias("_before"))
+    left = F.least(F.lit(EXPAND_ROWS), F.col(name) - F.col("_before"))
+    return blocks.select(*keys, name, F.explode(F.sequence(F.lit(1).cast("long"), left)).alias("_row")).drop("_row")
 
 
 def value_domain(df: DataFrame, column: str, blank_label: str) -> DataFrame:

@@ -26,6 +26,7 @@ from starmart.plans import audits, dimensions, facts, incidents, reports
 from starmart.plans.dimensions import NOT_AVAILABLE
 from starmart.plans.feeds import read_source
 from starmart.plans.schemas import DIMENSION_COLUMNS, DIMENSION_TABLES, FACT_TABLE, MAX_LENGTHS
+from starmart.session import checkpointed
 
 
 def _la(spark, d):
@@ -102,11 +103,6 @@ def dim_jurisdiction(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def dim_gender(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fixed gender members, with ids."""
-    return dimensions.with_ids(dimensions.gender_members(spark), "d_gender_type")
-
-
 def dim_age_unknown(spark: SparkSession, source_dir: str) -> DataFrame:
     """'UNKNOWN' members for ages that read as 0 or have a hyphen."""
     return dimensions.unknown_age_members(_la(spark, source_dir))
@@ -136,37 +132,50 @@ def surrogate_key_assign(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _write_fact(spark, d, database, cities):
-    """Write the dimensions that the fact refers to, then the rows of ``cities``."""
-    from starmart.plans.load import create_star
-    from starmart.sources.tables import read_table, truncate_tables, write_table
+    """Add the members that the fact refers to, then replace the rows of ``cities`` in it."""
+    from starmart.plans.load import append_members, create_star, next_id
+    from starmart.sources.tables import read_table, write_table
 
     db = _database(spark, database)
     create_star(spark, db)
-    # ids of an earlier fact would name other members of the new dimensions
-    truncate_tables(spark, db, [FACT_TABLE])
-    la, nyc, race, age, coords = _fact_inputs(spark, d)
-    for name, dim in (("d_race_type", race), ("d_age_group", age), ("d_coordinates", coords)):
-        write_table(dim.select("id", *[c for c, _ in DIMENSION_COLUMNS[name]]), db, name)
-    builders = {"la": (facts.fact_la, la), "nyc": (facts.fact_nyc, nyc)}
-    parts = [build(staged, race, age, coords) for build, staged in map(builders.get, cities)]
-    fact = surrogate_key(reduce(DataFrame.unionByName, parts), facts.FACT_NAMES)
-    write_table(fact.select("id", *facts.FACT_NAMES), db, FACT_TABLE, overwrite=False)
-    return read_table(spark, db, FACT_TABLE)
+    la, nyc = _la(spark, d), _nyc(spark, d)
+    members = {
+        "d_race_type": dimensions.race_members(nyc),
+        "d_age_group": dimensions.age_group_members(la),
+        "d_coordinates": dimensions.coordinate_members(nyc),
+    }
+    for name, rows in members.items():
+        append_members(spark, db, name, rows, [c for c, _ in DIMENSION_COLUMNS[name]], dimensions.ID_ORDER[name])
+    race, age, coords = (read_table(spark, db, name) for name in members)
+    builders = {"LAX": (facts.fact_la, la), "NYC": (facts.fact_nyc, nyc)}
+    rows = reduce(DataFrame.unionByName, [build(staged, race, age, coords) for build, staged in map(builders.get, cities)])
+    others = read_table(spark, db, FACT_TABLE).where(~F.col("crime_location").isin(cities))
+    # stored apart, as they are part of the table that is written
+    kept = None if others.isEmpty() else checkpointed(others)
+    fact = surrogate_key(rows, facts.FACT_NAMES, start=next_id(kept) if kept else 0).select("id", *facts.FACT_NAMES)
+    write_table(fact.unionByName(kept) if kept else fact, db, FACT_TABLE)
+    return read_table(spark, db, FACT_TABLE).where(F.col("crime_location").isin(cities))
 
 
 def fact_la(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
-    """Write the western fact rows, with the star's lookups and merges, and return them."""
-    return _write_fact(spark, source_dir, database, ["la"]).drop("id")
+    """Write the western fact rows, with the star's lookups and merges, and return them.
+
+    Earlier western rows are replaced; eastern ones stay.
+    """
+    return _write_fact(spark, source_dir, database, ["LAX"]).drop("id")
 
 
 def fact_nyc(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
-    """Write the eastern fact rows, with the star's lookups and merges, and return them."""
-    return _write_fact(spark, source_dir, database, ["nyc"]).drop("id")
+    """Write the eastern fact rows, with the star's lookups and merges, and return them.
+
+    Earlier eastern rows are replaced; western ones stay.
+    """
+    return _write_fact(spark, source_dir, database, ["NYC"]).drop("id")
 
 
 def fact_crime(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """Write the incident fact: both sources, each row with a unique id."""
-    return _write_fact(spark, source_dir, database, ["la", "nyc"])
+    return _write_fact(spark, source_dir, database, ["LAX", "NYC"])
 
 
 def _incident_rows(spark, d):
@@ -468,7 +477,7 @@ def _stage_one(spark, source_dir, database, fmt):
     db = _database(spark, database)
     create_star(spark, db)
     lines = _feed_lines(spark, source_dir)
-    stage_lines(spark, lines, db, overwrite=True, feeds=[fmt])
+    stage_lines(spark, lines, db, feeds=[fmt])
     return staged(lines, fmt)
 
 
@@ -496,13 +505,13 @@ def stage_zip_places(spark: SparkSession, source_dir: str, database: str | None
 def quarantine_feed_lines(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """Stage every feed and return the lines set aside, with their reasons."""
     from starmart.plans.feeds import REJECTS_TABLE
-    from starmart.plans.load import create_star, stage_lines
+    from starmart.plans.load import LOAD, create_star, stage_lines
     from starmart.sources.tables import read_table
 
     db = _database(spark, database)
     create_star(spark, db)
-    stage_lines(spark, _feed_lines(spark, source_dir), db, overwrite=True)
-    return read_table(spark, db, REJECTS_TABLE)
+    stage_lines(spark, _feed_lines(spark, source_dir), db)
+    return read_table(spark, db, REJECTS_TABLE).drop(LOAD)
 
 
 def load_staging_tables(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
@@ -511,7 +520,7 @@ def load_staging_tables(spark: SparkSession, source_dir: str, database: str | No
 
     db = _database(spark, database)
     create_star(spark, db)
-    return stage_lines(spark, _feed_lines(spark, source_dir), db, overwrite=True)
+    return stage_lines(spark, _feed_lines(spark, source_dir), db)
 
 
 def create_star_tables(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:

@@ -17,13 +17,7 @@ from starmart.operators.quality import repeated_groups, value_domain
 from starmart.plans import reports
 from starmart.plans.dimensions import NOT_AVAILABLE
 from starmart.plans.feeds import FEEDS, STAGING_OF_FEED
-from starmart.plans.load import (
-    create_star,
-    load_dimensions,
-    load_fact,
-    load_star,
-    stage_lines,
-)
+from starmart.plans.load import load_star
 from starmart.plans.schemas import DIMENSION_TABLES, FACT_TABLE, STAR_TABLES
 from starmart.sources.tables import create_table, read_table, row_counts, write_table
 
@@ -136,18 +130,7 @@ def explore_load_check(
     if mode not in ("drop", "truncate"):
         raise ValueError("mode must be drop or truncate")
     samples = {fmt.feed: sample_feed(spark, lines, fmt.feed, sample_rows) for fmt in FEEDS[:2]}
-    if mode == "drop":
-        from starmart.plans.load import drop_star
-
-        drop_star(spark, database)
-    elif mode == "truncate":
-        from starmart.plans.load import truncate_star
-
-        truncate_star(spark, database)
-    create_star(spark, database)
-    stage_lines(spark, lines, database, overwrite=True)
-    load_dimensions(spark, database)
-    load_fact(spark, database)
+    load_star(spark, lines, database, mode)
     fact = read_table(spark, database, FACT_TABLE)
     race = read_table(spark, database, "d_race_type")
     coords = read_table(spark, database, "d_coordinates")

@@ -8,6 +8,7 @@ TABLE``, so only Spark removes table data, and only for tables it manages.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +30,17 @@ def exists(spark: SparkSession, database: str, table: str) -> bool:
 
 
 def create_table(
-    spark: SparkSession, database: str, table: str, columns: Sequence[tuple[str, str]]
+    spark: SparkSession, database: str, table: str, columns: Sequence[tuple[str, str]], partition: str | None = None
 ) -> bool:
-    """Create an empty Parquet table unless it exists; True if it was created."""
+    """Create an empty Parquet table unless it exists; True if it was created.
+
+    ``partition`` names a further text column by which the table is partitioned.
+    """
     if exists(spark, database, table):
         return False
-    cols = ", ".join(f"`{name}` {typ}" for name, typ in columns)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(database, table)} ({cols}) USING parquet")
+    cols = ", ".join(f"`{name}` {typ}" for name, typ in [*columns, *([(partition, "string")] if partition else [])])
+    by = f" PARTITIONED BY (`{partition}`)" if partition else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(database, table)} ({cols}) USING parquet{by}")
     return True
 
 
@@ -71,16 +76,52 @@ def write_table(df: DataFrame, database: str, table: str, overwrite: bool = True
     df.write.insertInto(f"{database}.{table}", overwrite=overwrite)
 
 
+def write_partition(df: DataFrame, database: str, table: str, partition: str, value: str) -> None:
+    """Replace one partition of a table by ``df``, binding the other columns by position.
+
+    Writing the same partition again replaces it, so a repeated write adds nothing.
+    """
+    view = f"rows_{uuid.uuid4().hex}"
+    df.createTempView(view)
+    try:
+        df.sparkSession.sql(f"INSERT OVERWRITE TABLE {qualified(database, table)} PARTITION (`{partition}` = '{value}') TABLE {view}")
+    finally:
+        df.sparkSession.catalog.dropTempView(view)
+
+
+def switch_table(df: DataFrame, database: str, name: str) -> DataFrame:
+    """Replace the rows that readers of ``name`` see by ``df``, all at once; return them.
+
+    ``name`` is a view over one of two tables.  The other one is written first, so ``df``
+    may read ``name``, and a write that fails leaves readers what they had.
+    """
+    spark, view = df.sparkSession, qualified(database, name)
+    shown = dict(map(tuple, spark.sql(f"SHOW TBLPROPERTIES {view}").collect())) if exists(spark, database, name) else {}
+    target = f"{name}_b" if shown.get("starmart.shows") == f"{name}_a" else f"{name}_a"
+    create_table(spark, database, target, [(f.name, f.dataType.simpleString()) for f in df.schema.fields])
+    write_table(df, database, target)
+    source = f"TBLPROPERTIES ('starmart.shows' = '{target}') AS SELECT * FROM {qualified(database, target)}"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} {source}")
+    return read_table(spark, database, name)
+
+
 def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     return spark.table(qualified(database, table))
 
 
+def table_location(spark: SparkSession, database: str, table: str) -> str:
+    """The folder that holds the table's files."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, table)}").where("col_name = 'Location'")
+    return rows.first()["data_type"]
+
+
 def describe_tables(spark: SparkSession, database: str, names: Sequence[str]) -> DataFrame:
-    """One row per column: ``table_nm, position, column_nm, data_type``."""
+    """One row per column, partition columns left out: ``table_nm, position, column_nm, data_type``."""
     rows = []
     for name in names:
-        for pos, field in enumerate(read_table(spark, database, name).schema.fields, start=1):
-            rows.append((name, pos, field.name, field.dataType.simpleString()))
+        columns = [c for c in spark.catalog.listColumns(qualified(database, name)) if not c.isPartition]
+        for pos, column in enumerate(columns, start=1):
+            rows.append((name, pos, column.name, column.dataType))
     return spark.createDataFrame(
         rows, "table_nm string, position int, column_nm string, data_type string"
     )

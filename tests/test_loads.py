@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import norm_rows
+from starmart.plans import load
 from starmart.plans.load import (
     append_delivery,
     create_star,
     daily_load,
     drop_star,
     load_star,
+    new_database,
     restart_load,
     stage_lines,
     truncate_star,
@@ -36,7 +38,7 @@ def lines(spark, sf0001):
 
 
 def _tables(spark, db):
-    return {t: norm_rows(read_table(spark, db, t).drop("id").collect()) for t in ALL_TABLES}
+    return {t: norm_rows(read_table(spark, db, t).drop("id", "load_id").collect()) for t in ALL_TABLES}
 
 
 def test_drop_and_truncate_give_equal_tables(spark, database, lines):
@@ -150,18 +152,85 @@ def test_daily_load_skips_files_of_a_full_load_until_truncated(spark, database,
     assert read_table(spark, database, "f_crime_data").count() > 0
 
 
-def test_append_stops_after_an_unfinished_load(spark, database, lines, monkeypatch):
-    def stopped(*_):
-        raise OSError("stopped on purpose")
+class Stopped(Exception):
+    """Stands for a stop of the whole job."""
 
+
+def _stopping(function, calls):
+    """``function``, which raises ``Stopped`` from the given number of calls on."""
+    left = iter(range(calls))
+
+    def run(*args, **kwargs):
+        if next(left, None) is None:
+            raise Stopped
+        return function(*args, **kwargs)
+
+    return run
+
+
+@pytest.mark.parametrize(
+    ("mode", "function", "calls"),
+    [
+        ("drop", "drop_tables", 0),
+        ("drop", "stage_lines", 0),
+        ("truncate", "write_partition", 2),
+        ("append", "write_partition", 3),
+        ("append", "write_table", 2),
+        ("append", "write_table", 7),
+        ("append", "record_files", 0),
+    ],
+)
+def test_the_next_load_finishes_a_stopped_one(spark, database, lines, monkeypatch, mode, function, calls):
+    files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    part = lines.where(F.col("file_name").isin(files[::3]))
+    with monkeypatch.context() as patch:
+        patch.setattr(f"starmart.plans.load.{function}", _stopping(getattr(load, function), calls))
+        with pytest.raises(Stopped):
+            load_star(spark, part, database, mode)
+    if mode == "append":
+        with pytest.raises(RuntimeError, match="pass lines that include its files"):
+            append_delivery(spark, lines.where(F.col("file_name") == files[1]), database)
+    append_delivery(spark, lines, database)
+    held = _tables(spark, database)
+    expected = _expected(spark, lines)
+    assert abs(sum(held.pop("f_crime_data").values()) - sum(expected["f_crime_data"].values())) <= 1
+    assert held == {name: rows for name, rows in expected.items() if name in held}
+    recorded = read_table(spark, database, "loaded_files").groupBy("file_name").count().collect()
+    assert {tuple(r) for r in recorded} == {(name, 1) for name in files}
+
+
+_FULL: dict[str, dict] = {}
+
+
+def _expected(spark, lines):
+    """The tables of one full load of all lines."""
+    if "tables" not in _FULL:
+        name = new_database(spark)
+        load_star(spark, lines, name)
+        _FULL["tables"] = _tables(spark, name)
+    return _FULL["tables"]
+
+
+def test_failed_merge_leaves_current_reports(spark, database, lines, monkeypatch):
+    first = lines.where(F.col("file_name").contains("/2015-"))
+    before = norm_rows(load.current_reports(spark, first, database).collect())
+    assert before
     with monkeypatch.context() as patch:
-        patch.setattr("starmart.plans.load.append_fact", stopped)
-        with pytest.raises(OSError):
-            append_delivery(spark, lines, database)
-    with pytest.raises(RuntimeError, match="did not finish"):
-        daily_load(spark, lines, database, _last_day(lines))
-    restart_load(spark, lines, database)
-    assert daily_load(spark, lines, database, _last_day(lines)).count() == 0
+        patch.setattr("starmart.sources.tables.write_table", _stopping(write_table, 0))
+        with pytest.raises(Stopped):
+            load.current_reports(spark, lines, database)
+    assert norm_rows(read_table(spark, database, "current_reports").collect()) == before
+
+
+def test_both_cities_share_one_fact_table(spark, database, sf0001):
+    from starmart.plans import jobs
+
+    west = norm_rows(jobs.fact_la(spark, sf0001, database).collect())
+    east = norm_rows(jobs.fact_nyc(spark, sf0001, database).collect())
+    assert west and east
+    stored = read_table(spark, database, "f_crime_data")
+    assert norm_rows(stored.drop("id").collect()) == west + east
+    assert stored.select("id").distinct().count() == stored.count()
 
 
 def test_staging_one_feed_keeps_the_other_rejects(spark, database, lines):
