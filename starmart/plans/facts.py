@@ -132,7 +132,7 @@ INCIDENT_AGE_BANDS = [
 NYC_AGE_GROUPS = ["<18", "18-24", "25-44", "45-64", "65+"]
 
 
-def _point(lat, lon):
+def usable_point(lat, lon):
     """Both coordinates as numbers, or both NULL when one is unreadable or both are 0."""
     la_, lo_ = double_or_null(lat), double_or_null(lon)
     usable = la_.isNotNull() & lo_.isNotNull() & ~((la_ == 0) & (lo_ == 0))
@@ -155,7 +155,7 @@ def complaint_age_group(column: str) -> Column:
 
 def la_incidents(la: DataFrame, descent_codes: DataFrame) -> DataFrame:
     """One analysis row per western report line, repeats kept."""
-    lat, lon = _point("lat", "lon")
+    lat, lon = usable_point("lat", "lon")
     rows = la.select(
         F.col("dr_no").alias("incident_no"),
         mdy_date("date_occ").alias("occurred_on"),

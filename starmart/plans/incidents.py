@@ -9,6 +9,7 @@ its dimensions, with the ids of their members.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,9 +20,22 @@ from starmart.operators.lookups import lookup
 from starmart.operators.upsert import latest_per_key
 from starmart.plans.dimensions import GENDER_MEMBERS, NOT_AVAILABLE, UNKNOWN
 from starmart.plans.facts import complaint_age_group, victim_age_group
-from starmart.plans.load import append_members
+from starmart.plans.load import append_members, next_id
+from starmart.plans.schemas import LA_COLUMNS, NYC_COLUMNS
 from starmart.session import checkpointed
-from starmart.sources.tables import create_tables, read_table, truncate_tables, write_table
+from starmart.sources.tables import (
+    create_table,
+    create_tables,
+    exists,
+    note_of,
+    read_table,
+    shown_table,
+    switch_table,
+    table_version,
+    truncate_tables,
+    write_partition,
+    write_table,
+)
 
 INCIDENT_TABLE = "f_incidents"
 INCIDENT_COLUMNS = [
@@ -51,7 +65,12 @@ GENDER_COLUMNS = [
     ("vic_gender_id", "bigint"),
     ("vic_gender", "string"),
 ]
+#: the fact of lines that are loaded one delivery at a time
+LINES_TABLE = "f_incident_lines"
+LINE_COLUMNS = [("file_name", "string"), ("line_no", "bigint")]
 CURRENT_TABLE = "f_current_incidents"
+TOTALS_TABLE = "incident_totals"
+VERSIONS_TABLE, VERSION_LINES_TABLE = "incident_versions", "incident_version_lines"
 #: what identifies an incident, and the order in which its lines count as newer
 INCIDENT_KEY = ["crime_location", "incident_no"]
 DELIVERY_ORDER = ["received_at", "file_name", "line_no"]
@@ -187,6 +206,26 @@ def load_incidents(spark: SparkSession, rows: DataFrame, database: str) -> DataF
     return read_table(spark, database, INCIDENT_TABLE)
 
 
+def append_incident_lines(
+    spark: SparkSession, la: DataFrame, nyc: DataFrame, descent_codes: DataFrame, database: str, load_id: str
+) -> None:
+    """Add the staged lines of one load to the fact with one row per line, each with its origin.
+
+    ``la`` and ``nyc`` have their ``file_name`` and ``line_no``.  Unseen dimension members
+    are added first.  The load's rows are a partition, which a repeated run replaces.
+    """
+    columns = [*INCIDENT_COLUMNS, *GENDER_COLUMNS, *LINE_COLUMNS]
+    create_tables(spark, database, _member_layouts())
+    create_table(spark, database, LINES_TABLE, columns, partition="load_id")
+    rows = checkpointed(incident_rows(la, nyc, descent_codes, also=[name for name, _ in LINE_COLUMNS]))
+    for table, members in _members(spark, rows).items():
+        append_members(spark, database, table, members, MEMBER_COLUMNS[table])
+    stored = {table: read_table(spark, database, table) for table in MEMBER_COLUMNS}
+    first = next_id(read_table(spark, database, LINES_TABLE).where(F.col("load_id") != load_id))
+    fact = with_member_ids(rows, stored).withColumn("id", F.monotonically_increasing_id() + F.lit(first))
+    write_partition(fact.select(*[name for name, _ in columns]), database, LINES_TABLE, "load_id", load_id)
+
+
 # ---- the current version of each incident -----------------------------------
 
 
@@ -200,9 +239,14 @@ def merge_incidents(
     file name and line number; lines without an incident number are skipped.  So deliveries can
     come in any order, and merging one again leaves the table untouched.  Incidents and
     dimension members keep their ids; unseen members are added before the fact names them.
+    Readers see the merged rows all at once, and a merge that fails changes nothing for them.
     """
     columns = [*INCIDENT_COLUMNS, *GENDER_COLUMNS, *DELIVERY_COLUMNS]
-    create_tables(spark, database, {**_member_layouts(), CURRENT_TABLE: columns})
+    names = [name for name, _ in columns]
+    create_tables(spark, database, _member_layouts())
+    if not exists(spark, database, CURRENT_TABLE):
+        layout = ", ".join(f"{name} {kind}" for name, kind in columns)
+        switch_table(spark.createDataFrame([], layout), database, CURRENT_TABLE)
     rows = incident_rows(la, nyc, descent_codes, also=DELIVERY_ORDER).where(F.col("incident_no").isNotNull())
     latest = latest_per_key(rows, INCIDENT_KEY, DELIVERY_ORDER)
     current = read_table(spark, database, CURRENT_TABLE)
@@ -214,16 +258,134 @@ def merge_incidents(
     for table, members in _members(spark, changed).items():
         append_members(spark, database, table, members, MEMBER_COLUMNS[table])
     stored = {table: read_table(spark, database, table) for table in MEMBER_COLUMNS}
-    top = current.agg(F.max("id")).first()[0]
-    new_id = F.monotonically_increasing_id() + F.lit(0 if top is None else top + 1)
+    new_id = F.monotonically_increasing_id() + F.lit(next_id(current))
     found = with_member_ids(changed.withColumnRenamed("id", "held_id"), stored)
     found = found.withColumn("id", F.coalesce("held_id", new_id))
-    names = [name for name, _ in columns]
     kept = current.join(changed.select(*INCIDENT_KEY), INCIDENT_KEY, "left_anti")
-    # stored apart first, as one job cannot read a table and replace it
-    merged = checkpointed(kept.select(*names).unionByName(found.select(*names)))
-    write_table(merged, database, CURRENT_TABLE)
-    return read_table(spark, database, CURRENT_TABLE)
+    return switch_table(kept.select(*names).unionByName(found.select(*names)), database, CURRENT_TABLE)
+
+
+# ---- daily totals of the current incidents ----------------------------------
+
+
+def daily_totals(fact: DataFrame, attributes: Sequence[str] | None = None) -> DataFrame:
+    """Incidents per city, day and value of each attribute."""
+    values = [F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value")) for a in attributes or ATTRIBUTES]
+    return (
+        fact.select("crime_location", F.col("rpt_date_of_crime").alias("day"), F.inline(F.array(*values)))
+        .groupBy("crime_location", "day", "attribute", "value")
+        .agg(F.count(F.lit(1)).alias("total"))
+    )
+
+
+def refresh_totals(
+    spark: SparkSession, la: DataFrame, nyc: DataFrame, descent_codes: DataFrame, database: str
+) -> DataFrame:
+    """Merge staged lines into the current incidents and bring their stored daily totals up to date.
+
+    Only incidents that the merge changed are counted: they leave the groups of their earlier
+    row and join those of their new one, and groups that become empty go.  The totals carry the
+    version of the fact they belong to.  If a run stopped between the two tables, the next one
+    counts the whole fact again.
+    """
+    known = exists(spark, database, TOTALS_TABLE)
+    before = table_version(spark, database, CURRENT_TABLE) if known else None
+    # the merge writes the other one of the fact's two tables, so these rows stay readable
+    earlier = read_table(spark, database, shown_table(spark, database, CURRENT_TABLE)) if before else None
+    fact = merge_incidents(spark, la, nyc, descent_codes, database)
+    after = table_version(spark, database, CURRENT_TABLE)
+    counted = note_of(spark, database, TOTALS_TABLE) if known else None
+    if counted == after:
+        return read_table(spark, database, TOTALS_TABLE)
+    if earlier is None or counted != before:
+        return switch_table(daily_totals(fact), database, TOTALS_TABLE, note=after)
+    order = F.struct(*DELIVERY_ORDER).alias("order")
+    new, old = (rows.select(*INCIDENT_KEY, order) for rows in (fact, earlier))
+    changed = checkpointed(new.exceptAll(old).select(*INCIDENT_KEY))
+    joined, left = (daily_totals(rows.join(changed, INCIDENT_KEY, "left_semi")) for rows in (fact, earlier))
+    stored = read_table(spark, database, TOTALS_TABLE)
+    totals = (
+        stored.unionByName(joined)
+        .unionByName(left.withColumn("total", -F.col("total")))
+        .groupBy("crime_location", "day", "attribute", "value")
+        .agg(F.sum("total").alias("total"))
+        .where("total > 0")
+    )
+    return switch_table(totals, database, TOTALS_TABLE, note=after)
+
+
+# ---- all versions of each incident ------------------------------------------
+
+
+def _described_lines(la: DataFrame, nyc: DataFrame, descent_codes: DataFrame) -> DataFrame:
+    """The lines of numbered incidents with their labels, and ``fields``, their text as delivered."""
+
+    def with_fields(rows: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
+        return rows.withColumn("fields", F.array(*[F.col(name).cast("string") for name, _ in columns]))
+
+    west, east = with_fields(la, LA_COLUMNS), with_fields(nyc, NYC_COLUMNS)
+    rows = incident_rows(west, east, descent_codes, also=[*DELIVERY_ORDER, "fields"])
+    return rows.where(F.col("incident_no").isNotNull()).drop("suspect_gender", "vic_gender")
+
+
+def incident_versions(lines: DataFrame) -> DataFrame:
+    """The versions of each incident, from its lines with their ``fields`` and arrival."""
+    arrival = [*INCIDENT_KEY, "received_at"]
+    own = Window.partitionBy(*INCIDENT_KEY).orderBy("received_at")
+    names = {"LAX": LA_COLUMNS, "NYC": NYC_COLUMNS}
+    listed = reduce(
+        lambda column, city: column.when(F.col("crime_location") == city, F.array(*[F.lit(n) for n, _ in names[city]])),
+        names,
+        F,
+    )
+    differing = F.filter(
+        F.zip_with(listed, F.zip_with("fields", "_before", lambda a, b: ~a.eqNullSafe(b)), lambda name, new: F.when(new, name)),
+        lambda name: name.isNotNull(),
+    )
+    opening = (
+        latest_per_key(lines, arrival, ["file_name", "line_no"])
+        .withColumn("_before", F.lag("fields").over(own))
+        .withColumn("changed", F.when(F.col("_before").isNull(), F.array().cast("array<string>")).otherwise(differing))
+        .where(F.col("_before").isNull() | (F.size("changed") > 0))
+    )
+    labels = [name for name, kind in INCIDENT_COLUMNS if not name.endswith("id") and name not in INCIDENT_KEY]
+    return opening.select(
+        *INCIDENT_KEY,
+        F.row_number().over(own).alias("version"),
+        F.col("received_at").alias("valid_from"),
+        F.lead("received_at").over(own).alias("valid_to"),
+        "changed",
+        *labels,
+    )
+
+
+def merge_versions(
+    spark: SparkSession, la: DataFrame, nyc: DataFrame, descent_codes: DataFrame, database: str
+) -> DataFrame:
+    """Merge staged lines into the stored history of incidents; return all versions.
+
+    The lines are kept beside the versions, as one that arrives late can fall between two
+    others.  Only incidents with lines that were not merged before get new versions.
+    """
+    rows = _described_lines(la, nyc, descent_codes).distinct()
+    if not exists(spark, database, VERSION_LINES_TABLE):
+        rows = checkpointed(rows)
+        found = switch_table(incident_versions(rows), database, VERSIONS_TABLE)
+        switch_table(rows, database, VERSION_LINES_TABLE)
+        return found
+    held = read_table(spark, database, VERSION_LINES_TABLE)
+    place = ["file_name", "line_no"]
+    # the versions are written first, so a merge that stops between the two is repeated
+    touched = checkpointed(rows.join(held.select(*place), place, "left_anti"))
+    versions = read_table(spark, database, VERSIONS_TABLE)
+    if touched.isEmpty():
+        return versions
+    keys = touched.select(*INCIDENT_KEY).distinct()
+    lines = held.unionByName(touched)
+    again = incident_versions(lines.join(keys, INCIDENT_KEY, "left_semi"))
+    found = switch_table(versions.join(keys, INCIDENT_KEY, "left_anti").unionByName(again), database, VERSIONS_TABLE)
+    switch_table(lines, database, VERSION_LINES_TABLE)
+    return found
 
 
 # ---- reports ----------------------------------------------------------------
@@ -239,21 +401,16 @@ def trend_by_grain(
     """
     if unknown := set(grains) - set(GRAINS):
         raise ValueError(f"grains must be among {GRAINS}, not {sorted(unknown)}")
-    values = [F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value")) for a in attributes]
-    daily = (
-        fact.select("crime_location", "rpt_date_of_crime", F.inline(F.array(*values)))
-        .groupBy("crime_location", "rpt_date_of_crime", "attribute", "value")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    day = F.col("rpt_date_of_crime")
+    daily = daily_totals(fact, attributes)
+    day = F.col("day")
     periods = [
         F.struct(F.lit(g).alias("grain"), (day if g == "day" else F.trunc(day, g)).alias("period_start"))
         for g in grains
     ]
     return (
-        daily.select("crime_location", "attribute", "value", "rows", F.inline(F.array(*periods)))
+        daily.select("crime_location", "attribute", "value", "total", F.inline(F.array(*periods)))
         .groupBy("crime_location", "grain", "period_start", "attribute", "value")
-        .agg(F.sum("rows").alias("total"))
+        .agg(F.sum("total").alias("total"))
     )
 
 

@@ -22,8 +22,9 @@ from starmart.operators.quality import (
     table_counts,
     value_domain,
 )
-from starmart.plans import audits, dimensions, facts, incidents, reports
+from starmart.plans import audits, dimensions, facts, incidents, reports, trends
 from starmart.plans.dimensions import NOT_AVAILABLE
+from starmart.plans.facts import usable_point
 from starmart.plans.feeds import read_source
 from starmart.plans.schemas import DIMENSION_COLUMNS, DIMENSION_TABLES, FACT_TABLE, MAX_LENGTHS
 from starmart.session import checkpointed
@@ -194,14 +195,23 @@ def fact_corrected(spark: SparkSession, source_dir: str, database: str | None =
     return fact.select(*[name for name, _ in incidents.INCIDENT_COLUMNS])
 
 
-def fact_current_incidents(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
-    """Merge the delivered lines into the fact with one current row per incident; return it."""
+def _city_lines(spark, d):
+    """The delivered lines of both cities that can be staged, and the descent codes."""
     from starmart.plans.feeds import LA_FEED, NYC_FEED
     from starmart.sources.delimited import classify
 
-    lines, codes = _feed_lines(spark, source_dir), read_source(spark, source_dir, "descent_codes")
-    la, nyc = (classify(lines, feed).where("reason IS NULL") for feed in (LA_FEED, NYC_FEED))
-    fact = incidents.merge_incidents(spark, la, nyc, codes, _database(spark, database))
+    lines, codes = _feed_lines(spark, d), read_source(spark, d, "descent_codes")
+    return *(classify(lines, feed).where("reason IS NULL") for feed in (LA_FEED, NYC_FEED)), codes
+
+
+def incident_version_history(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Merge the delivered lines into the stored history of incidents; return all versions."""
+    return incidents.merge_versions(spark, *_city_lines(spark, source_dir), _database(spark, database))
+
+
+def fact_current_incidents(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Merge the delivered lines into the fact with one current row per incident; return it."""
+    fact = incidents.merge_incidents(spark, *_city_lines(spark, source_dir), _database(spark, database))
     return fact.select(*[name for name, _ in incidents.INCIDENT_COLUMNS], "received_at")
 
 
@@ -350,6 +360,26 @@ def report_trend_by_grain(spark: SparkSession, source_dir: str) -> DataFrame:
     return incidents.trend_by_grain(_incident_rows(spark, source_dir))
 
 
+def decade_trends(spark: SparkSession, source_dir: str, first_year: int = 2010, last_year: int = 2019) -> DataFrame:
+    """What rose or fell over the years, per city and value of nine attributes."""
+    return trends.decade_trends(_incident_rows(spark, source_dir), first_year, last_year)
+
+
+def compare_crime_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both cities' incidents by year and type of crime, under common names."""
+    return trends.compare_crime_types(_incident_rows(spark, source_dir))
+
+
+def near_repeat_incidents(spark: SparkSession, source_dir: str, km: float = 0.2, days: int = 14) -> DataFrame:
+    """Incidents per city and type, and those with another of their type near in place and time."""
+    rows = _incident_rows(spark, source_dir)
+    lat, lon = usable_point("latitude", "longitude")
+    located = rows.select(
+        "crime_location", "crime_desc", "incident_no", F.col("rpt_date_of_crime").alias("day"), lat.alias("latitude"), lon.alias("longitude")
+    )
+    return trends.near_repeats(located, km, days)
+
+
 def suspect_victim_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Suspects against victims by race, age group and sex, per city and year."""
     return incidents.suspect_victim_matrix(_incident_rows(spark, source_dir))

@@ -107,6 +107,10 @@ def create_star(
     specs = table_specs()
     specs.update(staging_columns or {})
     specs.update({REJECTS_TABLE: REJECTS_COLUMNS, LOADED_FILES_TABLE: LOADED_FILES_COLUMNS})
+    for name in specs:
+        if exists(spark, database, name):
+            # another session, such as a stream's, can have written it
+            spark.catalog.refreshTable(f"`{database}`.`{name}`")
     return {
         name: create_table(spark, database, name, columns, partition=None if name in STAR_TABLES else LOAD)
         for name, columns in specs.items()
@@ -382,6 +386,11 @@ def load_folder(spark: SparkSession, folder: str, database: str, mode: str = "dr
     data_lines, staged_rows, rejected_rows)`` for each file that the star holds.
     """
     load_star(spark, delivered_lines(spark, folder), database, mode)
+    return file_counts(spark, database)
+
+
+def file_counts(spark: SparkSession, database: str) -> DataFrame:
+    """Per loaded file: ``file_name, feed, data_lines, staged_rows, rejected_rows``."""
     rejected = read_table(spark, database, REJECTS_TABLE).groupBy("file_name").agg(F.count("*").alias("rejected"))
     rejected_rows = F.coalesce("rejected", F.lit(0))
     return read_table(spark, database, LOADED_FILES_TABLE).join(rejected, "file_name", "left").select(

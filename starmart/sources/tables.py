@@ -89,19 +89,41 @@ def write_partition(df: DataFrame, database: str, table: str, partition: str, va
         df.sparkSession.catalog.dropTempView(view)
 
 
-def switch_table(df: DataFrame, database: str, name: str) -> DataFrame:
+def _shown(spark: SparkSession, database: str, name: str) -> dict[str, str]:
+    rows = spark.sql(f"SHOW TBLPROPERTIES {qualified(database, name)}").collect()
+    return {row.key.removeprefix("starmart."): row.value for row in rows}
+
+
+def shown_table(spark: SparkSession, database: str, name: str) -> str:
+    """The table that the switched table ``name`` shows now."""
+    return _shown(spark, database, name)["shows"]
+
+
+def table_version(spark: SparkSession, database: str, name: str) -> str | None:
+    """Another text after each switch of ``name``; None if it does not exist."""
+    return _shown(spark, database, name)["version"] if exists(spark, database, name) else None
+
+
+def note_of(spark: SparkSession, database: str, name: str) -> str | None:
+    """The note that the latest switch of ``name`` left."""
+    return _shown(spark, database, name).get("note")
+
+
+def switch_table(df: DataFrame, database: str, name: str, note: str = "") -> DataFrame:
     """Replace the rows that readers of ``name`` see by ``df``, all at once; return them.
 
     ``name`` is a view over one of two tables.  The other one is written first, so ``df``
     may read ``name``, and a write that fails leaves readers what they had.
     """
-    spark, view = df.sparkSession, qualified(database, name)
-    shown = dict(map(tuple, spark.sql(f"SHOW TBLPROPERTIES {view}").collect())) if exists(spark, database, name) else {}
-    target = f"{name}_b" if shown.get("starmart.shows") == f"{name}_a" else f"{name}_a"
+    spark = df.sparkSession
+    last = shown_table(spark, database, name) if exists(spark, database, name) else None
+    target = f"{name}_b" if last == f"{name}_a" else f"{name}_a"
     create_table(spark, database, target, [(f.name, f.dataType.simpleString()) for f in df.schema.fields])
     write_table(df, database, target)
-    source = f"TBLPROPERTIES ('starmart.shows' = '{target}') AS SELECT * FROM {qualified(database, target)}"
-    spark.sql(f"CREATE OR REPLACE VIEW {view} {source}")
+    properties = {"shows": target, "version": uuid.uuid4().hex, "note": note}
+    listed = ", ".join(f"'starmart.{key}' = '{value}'" for key, value in properties.items())
+    source = f"TBLPROPERTIES ({listed}) AS SELECT * FROM {qualified(database, target)}"
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, name)} {source}")
     return read_table(spark, database, name)
 
 

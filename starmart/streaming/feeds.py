@@ -10,7 +10,6 @@ repeats a line.  Progress and operator state live in the checkpoint folder.
 
 Jobs:
 
-* ``stage_stream``: stage each file's lines or set them aside as they land;
 * ``skip_redelivered_stream``: recognise files delivered again under a new
   name (same lines, same order) and stage first deliveries only;
 * ``daily_counts_stream``: distinct incidents per city and day, with late
@@ -67,7 +66,8 @@ def read_batches(spark: SparkSession, path: str, schema: str, before: int | None
     return df if before is None else df.where(F.col("batch_id") < before)
 
 
-def _start(df: DataFrame, handler: Callable, checkpoint: str, output_mode: str = "append") -> StreamingQuery:
+def run_batches(df: DataFrame, handler: Callable, checkpoint: str, output_mode: str = "append") -> StreamingQuery:
+    """Start a query that hands every micro-batch to ``handler`` until its input is drained."""
     return (
         df.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
@@ -109,40 +109,6 @@ def _stage_batch(batch: DataFrame, output: str, batch_id: int, feeds=FEEDS) -> N
         batch.unpersist()
 
 
-def stage_stream(spark: SparkSession, landing: str, output: str, checkpoint: str, max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Stage every landed line or set it aside; runs until the landing is drained."""
-
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        _stage_batch(batch, output, batch_id)
-
-    return _start(feed_line_stream(spark, landing, max_files_per_trigger), handler, checkpoint)
-
-
-def staged_file_counts(spark: SparkSession, output: str) -> DataFrame:
-    """One row per landed file: its feed, lines staged and lines set aside."""
-    files = read_batches(spark, f"{output}/files", FILES_SCHEMA).select("file_name", "feed").distinct()
-    staged = None
-    for fmt in FEEDS:
-        part = read_batches(spark, f"{output}/staged_{fmt.feed}", _staged_schema(fmt)).select("file_name")
-        staged = part if staged is None else staged.unionByName(part)
-    staged = staged.groupBy("file_name").agg(F.count(F.lit(1)).alias("staged_rows"))
-    rejected = (
-        read_batches(spark, f"{output}/rejects", REJECT_SCHEMA)
-        .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("quarantined"))
-    )
-    return (
-        files.join(staged, "file_name", "left")
-        .join(rejected, "file_name", "left")
-        .select(
-            "file_name",
-            "feed",
-            F.coalesce("staged_rows", F.lit(0)).cast("long").alias("staged_rows"),
-            F.coalesce("quarantined", F.lit(0)).cast("long").alias("quarantined"),
-        )
-    )
-
-
 # ---- re-delivered files -----------------------------------------------------
 
 DELIVERY_SCHEMA = (
@@ -229,7 +195,7 @@ def skip_redelivered_stream(
         finally:
             batch.unpersist()
 
-    return _start(feed_line_stream(spark, landing, max_files_per_trigger), handler, checkpoint)
+    return run_batches(feed_line_stream(spark, landing, max_files_per_trigger), handler, checkpoint)
 
 
 def redelivery_report(spark: SparkSession, output: str) -> DataFrame:
@@ -241,16 +207,18 @@ def redelivery_report(spark: SparkSession, output: str) -> DataFrame:
 
 
 def incident_days(lines: DataFrame) -> DataFrame:
-    """Staged western and eastern lines as ``(crime_location, day, incident_no)``."""
+    """Staged western and eastern lines as ``(crime_location, day, incident_no, received_at)``."""
     west = classify(lines, LA_FEED).where(F.col("reason").isNull()).select(
         F.lit("LAX").alias("crime_location"),
         mdy_date("date_occ").alias("day"),
         F.col("dr_no").alias("incident_no"),
+        "received_at",
     )
     east = classify(lines, NYC_FEED).where(F.col("reason").isNull()).select(
         F.lit("NYC").alias("crime_location"),
         mdy_or_fallback("cmplnt_fr_dt", "rpt_dt").alias("day"),
         F.col("cmplnt_num").cast("string").alias("incident_no"),
+        "received_at",
     )
     return west.unionByName(east).where(F.col("day").isNotNull())
 
@@ -278,7 +246,7 @@ def daily_counts_stream(
     def handler(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{output}/daily_counts", batch_id)
 
-    return _start(counts, handler, checkpoint, output_mode="update")
+    return run_batches(counts, handler, checkpoint, output_mode="update")
 
 
 def current_daily_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -306,11 +274,12 @@ def windowed_counts_stream(
 
     The watermark trails the latest occurrence seen by ``delay``; lines for
     windows already closed are dropped and each window is written once, when
-    the watermark passes its end.
+    the watermark passes its end.  Days after the file's arrival are mistyped; they are
+    left out, as one of them would close every window before it.
     """
-    events = incident_days(feed_line_stream(spark, landing, max_files_per_trigger)).withColumn(
-        "event_time", F.to_timestamp(F.col("day"))
-    )
+    rows = incident_days(feed_line_stream(spark, landing, max_files_per_trigger))
+    arrived = F.coalesce(F.col("day") <= F.to_date("received_at"), F.lit(True))
+    events = rows.where(arrived).withColumn("event_time", F.to_timestamp(F.col("day")))
     counts = (
         events.withWatermark("event_time", delay)
         .groupBy("crime_location", F.window("event_time", window).alias("w"))
@@ -326,7 +295,7 @@ def windowed_counts_stream(
     def handler(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{output}/windowed_counts", batch_id)
 
-    return _start(counts, handler, checkpoint, output_mode="append")
+    return run_batches(counts, handler, checkpoint, output_mode="append")
 
 
 def windowed_counts(spark: SparkSession, output: str) -> DataFrame:
