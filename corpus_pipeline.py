@@ -2,7 +2,9 @@
 
 ``STAGES`` lists the stages in order.  Each takes the session, the documents that the
 stage before it kept, and the folder of source tables; all but the last return documents
-with the same columns.  Vocabulary files are in the folder that the environment variable
+with the same columns, further ones of any name included.  A null text counts as empty, an
+empty table stays empty, and repeated rows are documents of their own until the
+near-duplicate stage.  Vocabulary files are in the folder that the environment variable
 ``TOKENIZER_DIR`` names.
 """
 
@@ -17,9 +19,14 @@ from starmart.llm.jobs import tokenizer_file
 from starmart.session import checkpointed
 
 
+def _with_row(docs: DataFrame, *needed: str) -> DataFrame:
+    """The columns that an operator needs, and ``whole_row`` with all, so that none is replaced."""
+    return docs.select(F.struct("*").alias("whole_row"), *needed)
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the current quality policy rejects."""
-    return quality.ledger(docs).where(quality.passes("v1")).select(docs.columns)
+    return quality.ledger(_with_row(docs, "text")).where(quality.passes("v1")).select("whole_row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,26 +35,28 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Rows are told apart by a key of their own, so repeated rows and copies without an id
     are dropped as well; a row without an id stays only if no row of its group has one.
     """
-    rows = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = simhash.near_duplicate_groups(rows, shingle_words=4, max_bits=4, id_col="_row")
-    named = groups.withColumnRenamed("id", "_row").join(rows.select("_row", "doc_id"), "_row")
-    first = named.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
+    key = "row_" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    rows = checkpointed(docs.withColumn(key, F.monotonically_increasing_id()))
+    groups = simhash.near_duplicate_groups(rows.select(key, "text"), shingle_words=4, max_bits=4, id_col=key)
+    named = groups.withColumnRenamed("id", key).join(rows.select(key, "doc_id"), key)
+    first = named.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", key)).alias("first"))
+    return rows.join(first.select(f"first.{key}"), key, "left_semi").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret in the texts by a mark."""
-    rows = secrets.find_secrets(docs).withColumn("text", secrets.redacted())
-    found = F.size("spans") > 0
-    return rows.withColumn("n_chars", F.when(found, F.length("text")).otherwise(F.col("n_chars"))).select(
-        [F.col(c).cast(docs.schema[c].dataType) for c in docs.columns]
+    """Replace every secret in the texts by a mark, and ``n_chars``, if there is one, by the new length."""
+    rows = secrets.find_secrets(_with_row(docs, "text")).withColumn("text", secrets.redacted())
+    length = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("whole_row.n_chars")) if "n_chars" in docs.columns else None
+    changed = {"text": F.col("text"), "n_chars": length}
+    return rows.select(
+        [changed.get(c, F.col(f"whole_row.`{c}`")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns]
     )
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents, so that each source has its share of the words."""
-    rows = mixing.mix_sources(docs).where("epochs > 0")
-    return rows.withColumn("epoch", F.explode(F.sequence(F.lit(1), "epochs"))).select(docs.columns)
+    rows = mixing.mix_sources(_with_row(docs, "doc_id", "source", "text")).where("epochs > 0")
+    return rows.select("whole_row", F.explode(F.sequence(F.lit(1), "epochs"))).select("whole_row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

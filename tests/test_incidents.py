@@ -158,8 +158,8 @@ def test_folder_load_equals_load_of_its_lines(spark, sf0001, tmp_path):
     files = load_folder(spark, str(tmp_path), ours).collect()
     load_star(spark, lines, other)
     for table in ALL_TABLES:
-        assert norm_rows(read_table(spark, ours, table).drop("id").collect()) == norm_rows(
-            read_table(spark, other, table).drop("id").collect()
+        assert norm_rows(read_table(spark, ours, table).drop("id", "load_id").collect()) == norm_rows(
+            read_table(spark, other, table).drop("id", "load_id").collect()
         ), table
     counted = {r.file_name: r["count"] for r in lines.where("line_no > 1").groupBy("file_name").count().collect()}
     assert {r.file_name: r.data_lines for r in files if r.data_lines} == counted
