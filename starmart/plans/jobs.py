@@ -626,7 +626,8 @@ def feed_sample_infer(spark: SparkSession, source_dir: str, feed: str = "la", n:
     """The first lines of a delivered feed with header names and guessed types."""
     from starmart.plans.runs import sample_feed
 
-    return sample_feed(spark, _feed_lines(spark, source_dir), feed, n)
+    # not spread over tasks first, so that the choice of files reaches the scan
+    return sample_feed(spark, read_source(spark, source_dir, "feed_lines"), feed, n)
 
 
 def nearest_zip_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -96,19 +96,23 @@ def stored_reference_check(spark: SparkSession, database: str) -> DataFrame:
 def sample_feed(spark: SparkSession, lines: DataFrame, feed: str = "la", n: int = 1000) -> DataFrame:
     """The first ``n`` data lines of a feed read with header names and guessed types.
 
-    The sample is a bounded top-``n`` by file and line number; only those
-    lines reach the driver, where Spark's CSV reader infers the types.
+    Only the names of files are read to find those that hold the first lines.  The filter on
+    these few names then reaches the scan, which skips the blocks of all other files.  At
+    most ``n`` lines reach the driver, where Spark's CSV reader infers the types.
     """
     fmt = next(f for f in FEEDS if f.feed == feed)
     rows = lines.where(F.col("file_name").startswith(fmt.prefix))
-    first = rows.where(F.col("line_no") == 1).orderBy("file_name").limit(1).collect()
-    data = (
-        rows.where(F.col("line_no") > 1)
-        .orderBy("file_name", "line_no")
-        .limit(n)
-        .select("line")
-        .collect()
-    )
+    sizes = rows.groupBy("file_name").agg(F.count(F.when(F.col("line_no") > 1, 1)).alias("data_lines"))
+    header = sizes.agg(F.min("file_name")).first()[0]
+    names, found = [header], 0
+    for file in sizes.where("data_lines > 0").orderBy("file_name").limit(n).collect():
+        if found >= n:
+            break
+        names.append(file.file_name)
+        found += file.data_lines
+    read = lines.where(F.col("file_name").isin(names))
+    first = read.where((F.col("line_no") == 1) & (F.col("file_name") == header)).limit(1).collect()
+    data = read.where(F.col("line_no") > 1).orderBy("file_name", "line_no").limit(n).select("line").collect()
     if not first:
         return spark.createDataFrame([], "line string")
     text = [first[0]["line"], *[r["line"] for r in data]]

@@ -240,3 +240,17 @@ def test_staging_one_feed_keeps_the_other_rejects(spark, database, lines):
     for feed in FEEDS:
         stage_lines(spark, lines, database, feeds=[feed])
     assert norm_rows(read_table(spark, database, "staging_rejects").collect()) == whole
+
+
+def test_sample_holds_the_first_lines_of_a_feed(spark):
+    from starmart.plans.runs import sample_feed
+
+    # files made up for the test; the first has only a header
+    texts = {"a": ["h1,h2"], "b": ["k1,k2", "1,x", "2,y"], "c": ["h1,h2", "3,z", "4,w"]}
+    rows = [(f"landing/la/{name}.csv", i, line) for name, own in texts.items() for i, line in enumerate(own, start=1)]
+    rows.append(("landing/nyc/0.csv", 2, "9,n"))
+    table = spark.createDataFrame(rows, "file_name string, line_no bigint, line string").repartition(3)
+    found = sample_feed(spark, table, "la", 3)
+    assert found.dtypes == [("h1", "int"), ("h2", "string")]
+    assert [tuple(r) for r in found.collect()] == [(1, "x"), (2, "y"), (3, "z")]
+    assert sample_feed(spark, table, "zip", 3).count() == 0
