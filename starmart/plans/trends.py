@@ -80,13 +80,14 @@ def compare_crime_types(fact: DataFrame) -> DataFrame:
     return counted.select("year", "crime_type", "lax_total", "nyc_total", *shares)
 
 
-def _longitude_step(band: Column, step: float) -> Column:
-    """Degrees of longitude that cover the distance anywhere in a band of latitude or beside it.
+#: how many times the distance or period a cell of the grid is long; most rows then lie in one cell only
+CELL_REACHES = 5
 
-    The circle is a whole number of steps, so the cells close at the 180th meridian.
-    """
-    most = F.least((F.abs(band) + 2) * step, F.lit(89.9))
-    return F.lit(360.0) / F.greatest(F.floor(360.0 / (step / F.cos(F.radians(most)))), F.lit(1))
+
+def _longitude_reach(band: Column, height: float, step: float) -> Column:
+    """Degrees of longitude that cover the distance ``step`` in a band of latitude and beside it."""
+    most = (F.abs(band) + 1) * height + step
+    return F.when(most < 89.9, F.lit(step) / F.cos(F.radians(most))).otherwise(360.0)
 
 
 def near_repeats(rows: DataFrame, km: float = 0.2, days: int = 14) -> DataFrame:
@@ -100,24 +101,32 @@ def near_repeats(rows: DataFrame, km: float = 0.2, days: int = 14) -> DataFrame:
     """
     kind = ["crime_location", "crime_desc"]
     step = math.degrees(km / EARTH_RADIUS_KM) * 1.001
+    height, length = CELL_REACHES * step, CELL_REACHES * days + 1
     rows = rows.dropna(subset=[*kind, "incident_no", "day", "latitude", "longitude"]).distinct()
-    band, period = F.floor(F.col("latitude") / step), F.floor(F.datediff("day", F.lit("1970-01-01")) / (2 * days + 1))
-    width = _longitude_step(F.col("band"), step)
-    placed = rows.withColumn("band", band).withColumn("cell", F.floor((F.col("longitude") + 180) / width)).withColumn("period", period)
     spots = rows.groupBy(*kind, "day", "latitude", "longitude").agg(F.min("incident_no").alias("least"), F.max("incident_no").alias("most"))
+    east, reach = F.col("longitude") + 180, _longitude_reach(F.col("band"), height, step)
+    # a whole number of cells, so that they close at the 180th meridian
+    cells = F.greatest(F.floor(360.0 / (CELL_REACHES * reach)), F.lit(1))
     number = F.datediff("day", F.lit("1970-01-01"))
-    cells = F.round(360.0 / width).cast("long")
+
+    def cell(place: Column) -> Column:
+        return F.floor(place * cells / 360.0)
+
+    placed = (
+        rows.withColumn("band", F.floor(F.col("latitude") / height))
+        .withColumn("cell", F.pmod(cell(east), cells))
+        .withColumn("period", F.floor(number / length))
+    )
+    beside = F.transform(F.sequence(cell(east - reach), cell(east + reach)), lambda c: F.pmod(c, cells))
     around = (
-        spots.withColumn("band", F.explode(F.sequence(band - 1, band + 1)))
-        .withColumn("own", F.floor((F.col("longitude") + 180) / width))
-        .withColumn("cell", F.explode(F.array_distinct(F.transform(F.sequence(F.col("own") - 1, F.col("own") + 1), lambda c: F.pmod(c, cells)))))
-        .withColumn("period", F.explode(F.sequence(F.floor((number - days) / (2 * days + 1)), F.floor((number + days) / (2 * days + 1)))))
+        spots.withColumn("band", F.explode(F.sequence(F.floor((F.col("latitude") - step) / height), F.floor((F.col("latitude") + step) / height))))
+        .withColumn("cell", F.explode(F.array_distinct(beside)))
+        .withColumn("period", F.explode(F.sequence(F.floor((number - days) / length), F.floor((number + days) / length))))
     )
-    a, b = placed.withColumn("cell", F.pmod(F.col("cell"), cells)).alias("a"), around.alias("b")
+    a, b = placed.alias("a"), around.alias("b")
     same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in (*kind, "band", "cell", "period")]
     other = (F.col("a.incident_no") != F.col("b.least")) | (F.col("a.incident_no") != F.col("b.most"))
     close = F.abs(F.datediff("a.day", "b.day")) <= days
-    # a point is no further from itself than the distance, whatever rounding gives
     distance = haversine_km(F.col("a.latitude"), F.col("a.longitude"), F.col("b.latitude"), F.col("b.longitude"))
     near = a.join(b, [*same, other, close, distance <= km + 1e-9], "left_semi").select(*kind, "incident_no")
     marked = rows.select(*kind, "incident_no", F.lit(0).alias("near")).unionByName(near.withColumn("near", F.lit(1)))

@@ -59,7 +59,8 @@ def test_near_repeats_equal_a_comparison_of_all_pairs(spark):
     rng, rows = random.Random(5), []
     for lat, lon in ((34.0, -118.2), (0.0, 180.0), (-71.3, 12.0), (89.99, 5.0)):
         for _ in range(60):
-            place = lat + rng.uniform(-0.004, 0.004), (lon + rng.uniform(-0.006, 0.006) + 180) % 360 - 180
+            wide = 180 if lat > 89 else 0.006  # all longitudes meet at the pole
+            place = lat + rng.uniform(-0.004, 0.004), (lon + rng.uniform(-wide, wide) + 180) % 360 - 180
             day = dt.date(2015, 1, 1) + dt.timedelta(days=rng.randrange(90))
             rows.append(("LAX", rng.choice("pq"), str(rng.randrange(150)), day, *place))
     rows += [*rows[:20], ("LAX", "p", "9", None, 34.0, -118.2), ("NYC", "p", "1", dt.date(2015, 1, 5), 34.0, -118.2)]
