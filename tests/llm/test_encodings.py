@@ -175,3 +175,11 @@ def test_languages_of_odd_texts(spark):
 def test_jobs_run_on_odd_tables(spark, odd, job):
     assert os.environ["TOKENIZER_DIR"]
     assert getattr(jobs, job)(spark, odd).count() > 0
+
+
+def test_capitals_that_become_a_letter_and_a_mark():
+    # the dot of İ is a mark of its own in small letters and stays with the punctuation after it
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    encoder, whole = packed.WordEncoder(path), Tokenizer.from_file(path)
+    for text in ("BELEDİYESİ, bir", "İ.", "İİ!? İstanbul'Dİ;", "é, É. ǅ: ŉ) ß!"):
+        assert encoder.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids, text
