@@ -5,24 +5,45 @@ keys never match.  A dimension is broadcast only after its row count has been
 checked against ``max_broadcast_rows``; larger ones fall back to a shuffle
 join.
 
-In a shuffle join every row with a NULL key would hash to the same task,
-although none of them can match.  The shuffle join therefore adds a salt to
-the key: 0 for rows with a full key (and for every dimension row), and a hash
-of the whole row for rows with a NULL key part, which spreads them over all
-tasks without changing the result.  Hot non-NULL keys are left to adaptive
-query execution, which splits skewed partitions of the outer side.
+In a shuffle join all rows with one key reach the same task.  Two kinds of rows
+are therefore kept off their key's task, without changing the result:
+
+* rows with a NULL key part, which cannot match;
+* rows with a key so frequent that it holds more than one task's even share.
+  Spark's frequent-items sketch finds these keys, and their members are
+  broadcast, after a check of their number, and matched before the shuffle.
+
+Both kinds get a salt, a hash of the whole row, as a further part of the key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import small_enough
+from starmart.session import shuffle_partitions, small_enough
 
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+#: the most keys that are looked for as frequent, and counters the sketch keeps for each
+MAX_FREQUENT_KEYS = 10_000
+COUNTERS_PER_KEY = 10
+
+
+def frequent_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the keys that each hold more than one shuffle task's even share of ``df``.
+
+    The sketch counts at most the session's number of shuffle partitions as frequent, so the
+    list is bounded by that number, not by the data.  Keys with a NULL part are left out.
+    """
+    tasks = min(shuffle_partitions(df.sparkSession), MAX_FREQUENT_KEYS)
+    hashed = df.dropna(subset=list(keys)).select(F.xxhash64(*keys).alias("key"))
+    top = F.expr(f"approx_top_k(key, {tasks}, {tasks * COUNTERS_PER_KEY})")
+    found = hashed.agg(top.alias("top"), F.count("key").alias("n")).first()
+    return [item["item"] for item in found["top"] if item["count"] * tasks > found["n"]]
 
 
 def lookup(
@@ -53,16 +74,25 @@ def lookup(
     if broadcastable:
         return left.join(F.broadcast(right), cond, "left").select(*out_cols)
 
-    any_null = None
-    for k in keys:
-        c = F.col(k).isNull()
-        any_null = c if any_null is None else any_null | c
-    left = left.withColumn(
-        "_lsalt", F.when(any_null, F.xxhash64(*df.columns)).otherwise(F.lit(0).cast("long"))
-    )
-    right = right.withColumn("_rsalt", F.lit(0).cast("long"))
-    cond = cond & (F.col("_lsalt") == F.col("_rsalt"))
-    return left.join(right, cond, "left").select(*out_cols)
+    names = list(take.values())
+    alone = reduce(or_, [F.col(k).isNull() for k in keys])
+    members = [f"_rk{i}" for i in range(len(on))]
+    # equal values hash alike only if they are of one type
+    same_types = [left.schema[k].dataType for k in keys] == [right.schema[m].dataType for m in members]
+    hot = frequent_keys(left, keys) if same_types else []
+    frequent = right.where(F.xxhash64(*members).isin(hot))
+    early = bool(hot) and small_enough(frequent, max_broadcast_rows)
+    if early:
+        found = frequent.select(*members, *[F.col(n).alias(f"_hot{i}") for i, n in enumerate(names)])
+        left = left.join(F.broadcast(found), cond, "left").drop(*members)
+        right = right.where(~F.xxhash64(*members).isin(hot))
+        alone = alone | F.xxhash64(*keys).isin(hot)
+    left = left.withColumn("_lsalt", F.when(alone, F.xxhash64(*df.columns)).otherwise(F.lit(0).cast("long")))
+    # always 0, but computed: Spark would take a constant out of the join's keys
+    right = right.withColumn("_rsalt", F.pmod(F.xxhash64(*members), F.lit(1).cast("long")))
+    joined = left.join(right, cond & (F.col("_lsalt") == F.col("_rsalt")), "left")
+    taken = [F.coalesce(f"_hot{i}", n).alias(n) if early else F.col(n) for i, n in enumerate(names)]
+    return joined.select(*df.columns, *taken)
 
 
 def lowest_id_per(dim: DataFrame, level: str, id_col: str = "id") -> DataFrame:

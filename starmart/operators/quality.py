@@ -52,18 +52,40 @@ def value_domain(df: DataFrame, column: str, blank_label: str) -> DataFrame:
     )
 
 
+def all_different(df: DataFrame, key: str) -> bool:
+    """Whether no non-NULL value of the whole-number column ``key`` occurs on two rows.
+
+    Each task marks its values in bitmaps of 32,768 neighbouring values, and the bitmaps are
+    merged.  Dense ids so cost one bit each in the shuffle, instead of a row each.
+    """
+    value = F.col(key).cast("long")
+    marks = (
+        df.where(value.isNotNull())
+        .groupBy(F.bitmap_bucket_number(value).alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(value)).alias("bits"), F.count(F.lit(1)).alias("n"))
+    )
+    return marks.where(F.bitmap_count("bits") < F.col("n")).isEmpty()
+
+
 def key_violations(df: DataFrame, table: str, key: str = "id") -> DataFrame:
     """'not_null' and 'unique' rule results for ``key``.
 
-    ``unique`` counts rows whose non-NULL key occurs on another row.
+    ``unique`` counts rows whose non-NULL key occurs on another row.  Rows are grouped by
+    their key only if the bitmaps of a whole-number key show that some value repeats.
     """
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    agg = per_key.agg(
-        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0)).alias("not_null"),
-        F.coalesce(
-            F.sum(F.when(F.col(key).isNotNull() & (F.col("n") > 1), F.col("n"))), F.lit(0)
-        ).alias("unique"),
-    )
+    if isinstance(df.schema[key].dataType, T.IntegralType) and all_different(df, key):
+        agg = df.agg(F.count(F.when(F.col(key).isNull(), 1)).alias("not_null"), F.lit(0).alias("unique"))
+    else:
+        agg = (
+            df.groupBy(key)
+            .agg(F.count(F.lit(1)).alias("n"))
+            .agg(
+                F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0)).alias("not_null"),
+                F.coalesce(
+                    F.sum(F.when(F.col(key).isNotNull() & (F.col("n") > 1), F.col("n"))), F.lit(0)
+                ).alias("unique"),
+            )
+        )
     return agg.select(
         F.lit(table).alias("table_nm"),
         F.explode(

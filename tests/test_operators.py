@@ -10,11 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from helpers import norm_rows
 from starmart.functions.geo import EARTH_RADIUS_KM
 from starmart.operators.keys import surrogate_key
-from starmart.operators.lookups import lookup
+from starmart.operators.lookups import frequent_keys, lookup
 from starmart.operators.nearest import nearest
-from starmart.operators.quality import profile_columns, repeated_groups
+from starmart.operators.quality import all_different, key_violations, profile_columns, repeated_groups
 from starmart.operators.reports import partition_count, side_by_side
 from starmart.operators.upsert import latest_per_key, upsert
 
@@ -64,6 +65,53 @@ def test_lookup_paths_agree(spark):
     assert sorted(by_n[1]) == [10, 11] and by_n[2] == [None] and by_n[3] == [None] and by_n[4] == [13]
 
 
+def test_frequent_keys_are_spread_over_tasks(spark):
+    # made-up facts: one key on 40% of the rows, another that no member has on 20%, NULLs on 20%
+    key = F.when(F.col("n") % 5 < 2, "hot").when(F.col("n") % 5 == 2, "lost").when(F.col("n") % 5 == 3, F.col("n").cast("string"))
+    facts = spark.range(20_000).toDF("n").withColumn("k", key)
+    dim = spark.range(20_000).select("id", F.col("id").cast("string").alias("k"))
+    dim = dim.unionByName(spark.createDataFrame([(-1, "hot"), (-2, "hot"), (-3, None)], "id long, k string"))
+    on = [(F.col("k"), "k")]
+    want = norm_rows(lookup(facts, dim, on, {"id": "member"}).collect())
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = lookup(facts, dim, on, {"id": "member"}, max_broadcast_rows=100)
+        sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+        rows = norm_rows(got.collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert rows == want
+    assert max(sizes) < 1.5 * sum(sizes) / 8
+    assert len(frequent_keys(facts, ["k"])) == 2
+    assert frequent_keys(facts.where("false"), ["k"]) == []
+
+
+def test_lookup_by_keys_of_two_types(spark):
+    facts = spark.range(100).select(F.lit(7).alias("k"))
+    dim = spark.createDataFrame([(7, "seven"), (8, "eight")], "k long, name string")
+    got = lookup(facts, dim, [(F.col("k"), "k")], {"name": "name"}, max_broadcast_rows=1)
+    assert {(r.k, r.name) for r in got.collect()} == {(7, "seven")}
+
+
+def test_unique_ids_are_checked_by_bitmaps(spark):
+    # made-up ids: dense, negative, far apart, missing and repeated ones
+    clean = spark.range(-40_000, 70_000).unionByName(spark.createDataFrame([(2**62,), (None,), (None,)], "id long"))
+    repeated = clean.unionByName(spark.createDataFrame([(5,), (5,), (-32_768,)], "id long"))
+    assert all_different(clean, "id") and not all_different(repeated, "id")
+    assert all_different(clean.where("false"), "id")
+    for rows, unique in ((clean, 0), (repeated, 5), (clean.where("false"), 0)):
+        found = {r.rule: r.violations for r in key_violations(rows, "t").collect()}
+        assert found == {"not_null": 0 if rows.isEmpty() else 2, "unique": unique}
+    plan = key_violations(clean, "t")._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(id" not in plan
+    text = clean.select(F.col("id").cast("string").alias("id"))
+    assert {r.rule: r.violations for r in key_violations(text, "t").collect()} == {"not_null": 2, "unique": 0}
+
+
 def test_latest_row_wins_in_any_grouping(spark):
     rows = [(k, t, f"v{k}{t}") for k in range(5) for t in range(4)] + [(9, None, "old"), (9, 1, "new")]
     random.Random(7).shuffle(rows)
