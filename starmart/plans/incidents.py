@@ -27,9 +27,9 @@ from starmart.sources.tables import (
     create_table,
     create_tables,
     exists,
+    merge_parts,
     note_of,
     read_table,
-    shown_table,
     switch_table,
     table_version,
     truncate_tables,
@@ -240,13 +240,14 @@ def merge_incidents(
     come in any order, and merging one again leaves the table untouched.  Incidents and
     dimension members keep their ids; unseen members are added before the fact names them.
     Readers see the merged rows all at once, and a merge that fails changes nothing for them.
+    Only the parts of the table that changed incidents belong to are rewritten.
     """
     columns = [*INCIDENT_COLUMNS, *GENDER_COLUMNS, *DELIVERY_COLUMNS]
     names = [name for name, _ in columns]
     create_tables(spark, database, _member_layouts())
     if not exists(spark, database, CURRENT_TABLE):
         layout = ", ".join(f"{name} {kind}" for name, kind in columns)
-        switch_table(spark.createDataFrame([], layout), database, CURRENT_TABLE)
+        merge_parts(spark.createDataFrame([], layout), database, CURRENT_TABLE, INCIDENT_KEY, DataFrame.unionByName)
     rows = incident_rows(la, nyc, descent_codes, also=DELIVERY_ORDER).where(F.col("incident_no").isNotNull())
     latest = latest_per_key(rows, INCIDENT_KEY, DELIVERY_ORDER)
     current = read_table(spark, database, CURRENT_TABLE)
@@ -261,8 +262,11 @@ def merge_incidents(
     new_id = F.monotonically_increasing_id() + F.lit(next_id(current))
     found = with_member_ids(changed.withColumnRenamed("id", "held_id"), stored)
     found = found.withColumn("id", F.coalesce("held_id", new_id))
-    kept = current.join(changed.select(*INCIDENT_KEY), INCIDENT_KEY, "left_anti")
-    return switch_table(kept.select(*names).unionByName(found.select(*names)), database, CURRENT_TABLE)
+
+    def replaced(held: DataFrame, new: DataFrame) -> DataFrame:
+        return held.join(changed.select(*INCIDENT_KEY), INCIDENT_KEY, "left_anti").unionByName(new)
+
+    return merge_parts(found.select(*names), database, CURRENT_TABLE, INCIDENT_KEY, replaced)
 
 
 # ---- daily totals of the current incidents ----------------------------------
@@ -290,8 +294,8 @@ def refresh_totals(
     """
     known = exists(spark, database, TOTALS_TABLE)
     before = table_version(spark, database, CURRENT_TABLE) if known else None
-    # the merge writes the other one of the fact's two tables, so these rows stay readable
-    earlier = read_table(spark, database, shown_table(spark, database, CURRENT_TABLE)) if before else None
+    # the merge writes changed parts to their other place, so these rows stay readable
+    earlier = read_table(spark, database, CURRENT_TABLE) if before else None
     fact = merge_incidents(spark, la, nyc, descent_codes, database)
     after = table_version(spark, database, CURRENT_TABLE)
     counted = note_of(spark, database, TOTALS_TABLE) if known else None

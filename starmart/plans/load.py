@@ -65,9 +65,9 @@ from starmart.sources.tables import (
     create_table,
     drop_tables,
     exists,
+    merge_parts,
     read_table,
     row_counts,
-    switch_table,
     truncate_tables,
     write_partition,
     write_table,
@@ -461,16 +461,17 @@ def current_reports(spark: SparkSession, lines: DataFrame, database: str, table:
 
     A line received later wins, then one from a greater file name, then a
     greater line number.  Readers get the merged rows all at once, and keep the
-    earlier ones if the merge fails.
+    earlier ones if the merge fails.  Only the parts of the table that the lines
+    belong to are rewritten.
     """
-    from starmart.operators.upsert import upsert
+    from starmart.operators.upsert import latest_per_key, upsert
     from starmart.plans.feeds import LA_FEED
     from starmart.plans.schemas import LA_COLUMNS
 
     order = ["received_at", "file_name", "line_no"]
     delta = classify(lines, LA_FEED).where(F.col("reason").isNull()).select(*[n for n, _ in LA_COLUMNS], *order)
-    current = read_table(spark, database, table) if exists(spark, database, table) else None
-    return switch_table(upsert(current, delta, ["dr_no"], order), database, table)
+    latest = checkpointed(latest_per_key(delta, ["dr_no"], order))
+    return merge_parts(latest, database, table, ["dr_no"], lambda held, new: upsert(held, new, ["dr_no"], order))
 
 
 def _forget_stopped_load(spark: SparkSession, database: str) -> None:

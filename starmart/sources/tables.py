@@ -9,7 +9,7 @@ TABLE``, so only Spark removes table data, and only for tables it manages.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,17 +30,24 @@ def exists(spark: SparkSession, database: str, table: str) -> bool:
 
 
 def create_table(
-    spark: SparkSession, database: str, table: str, columns: Sequence[tuple[str, str]], partition: str | None = None
+    spark: SparkSession,
+    database: str,
+    table: str,
+    columns: Sequence[tuple[str, str]],
+    partition: str | None = None,
+    keep_others: bool = False,
 ) -> bool:
     """Create an empty Parquet table unless it exists; True if it was created.
 
-    ``partition`` names a further text column by which the table is partitioned.
+    ``partition`` names a further text column by which the table is partitioned.  With
+    ``keep_others``, overwriting the table replaces only the partitions that get new rows.
     """
     if exists(spark, database, table):
         return False
     cols = ", ".join(f"`{name}` {typ}" for name, typ in [*columns, *([(partition, "string")] if partition else [])])
+    options = " OPTIONS (partitionOverwriteMode 'dynamic')" if keep_others else ""
     by = f" PARTITIONED BY (`{partition}`)" if partition else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(database, table)} ({cols}) USING parquet{by}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(database, table)} ({cols}) USING parquet{options}{by}")
     return True
 
 
@@ -120,10 +127,64 @@ def switch_table(df: DataFrame, database: str, name: str, note: str = "") -> Dat
     target = f"{name}_b" if last == f"{name}_a" else f"{name}_a"
     create_table(spark, database, target, [(f.name, f.dataType.simpleString()) for f in df.schema.fields])
     write_table(df, database, target)
-    properties = {"shows": target, "version": uuid.uuid4().hex, "note": note}
+    _show(spark, database, name, f"SELECT * FROM {qualified(database, target)}", shows=target, note=note)
+    return read_table(spark, database, name)
+
+
+def _show(spark: SparkSession, database: str, name: str, query: str, **properties: str) -> None:
+    """Let the view ``name`` show ``query`` from now on, as a new version with these properties."""
+    properties["version"] = uuid.uuid4().hex
     listed = ", ".join(f"'starmart.{key}' = '{value}'" for key, value in properties.items())
-    source = f"TBLPROPERTIES ({listed}) AS SELECT * FROM {qualified(database, target)}"
-    spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, name)} {source}")
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, name)} TBLPROPERTIES ({listed}) AS {query}")
+
+
+def merge_parts(
+    delta: DataFrame,
+    database: str,
+    name: str,
+    keys: Sequence[str],
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    parts: int = 64,
+) -> DataFrame:
+    """Merge ``delta`` into the rows that readers of ``name`` see, all at once; return them.
+
+    The rows are divided into ``parts`` by a hash of their ``keys``.  Only parts that ``delta``
+    has rows for are read and written: ``merge(stored, delta)`` gets their stored rows and
+    returns the new ones, which must hold at least one row for each of these parts.  The number
+    of parts is set when the table is first written; choose it so that a part stays a small
+    share of the work, such as some tens of gigabytes.
+
+    Each part has two places in the table ``<name>_parts``, and ``name`` is a view of one of
+    them for each part.  The hidden place is written first, so a merge that fails leaves
+    readers what they had.  ``delta`` is read more than once and should be a stored table.
+    """
+    spark = delta.sparkSession
+    table = f"{name}_parts"
+    shown = _shown(spark, database, name) if exists(spark, database, name) else {"parts": parts, "second": "0"}
+    parts, second = int(shown["parts"]), int(shown["second"], 16)
+
+    def place(part: int, bits: int) -> str:
+        return f"{part}{'b' if bits >> part & 1 else 'a'}"
+
+    part_of = F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
+    # at most one small row for each part
+    touched = [row.part for row in delta.select(part_of.alias("part")).distinct().collect()]
+    layout = [(f.name, f.dataType.simpleString()) for f in delta.schema.fields]
+    create_table(spark, database, table, layout, partition="place", keep_others=True)
+    if touched:
+        stored = read_table(spark, database, table).where(F.col("place").isin([place(p, second) for p in touched]))
+        for part in touched:
+            second ^= 1 << part
+        places = F.array(*[F.lit(place(p, second)) for p in range(parts)])
+        merged = merge(stored.drop("place"), delta).select(*delta.columns)
+        # files of an even size, also where one part outweighs the others
+        rows = merged.withColumn("place", F.get(places, part_of)).hint("rebalance", "place")
+        write_table(rows, database, table)
+    if touched or not exists(spark, database, name):
+        columns = ", ".join(f"`{column}`" for column in delta.columns)
+        listed = ", ".join(f"'{place(p, second)}'" for p in range(parts))
+        query = f"SELECT {columns} FROM {qualified(database, table)} WHERE place IN ({listed})"
+        _show(spark, database, name, query, parts=str(parts), second=f"{second:x}")
     return read_table(spark, database, name)
 
 

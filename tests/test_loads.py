@@ -22,7 +22,7 @@ from starmart.plans.load import (
 )
 from starmart.plans.feeds import FEEDS
 from starmart.plans.schemas import ALL_TABLES, STAR_TABLES
-from starmart.sources.tables import create_database, drop_tables, exists, read_table, write_table
+from starmart.sources.tables import create_database, drop_tables, exists, merge_parts, read_table, write_table
 
 
 @pytest.fixture()
@@ -222,6 +222,35 @@ def test_failed_merge_leaves_current_reports(spark, database, lines, monkeypatch
     assert norm_rows(read_table(spark, database, "current_reports").collect()) == before
 
 
+def test_merge_rewrites_only_touched_parts(spark, database):
+    # made-up rows with a missing and a frequent key; each delivery replaces the rows of its keys
+    def merge(rows):
+        delta = spark.createDataFrame(rows, "k string, v int")
+        seen.clear()
+
+        def replace(held, new):
+            seen.extend(r.k for r in held.collect())
+            return held.join(new.select("k"), held.k.eqNullSafe(new.k), "left_anti").unionByName(new)
+
+        return merge_parts(delta, database, "merged", ["k"], replace, parts=16)
+
+    def files(rows):
+        return {r.file for r in rows.select(F.input_file_name().alias("file")).distinct().collect()}
+
+    seen = []
+    assert merge([]).collect() == []
+    first = merge([*[(str(i), i) for i in range(200)], (None, -1), *[("hot", i) for i in range(300)]])
+    before, old_files = norm_rows(first.collect()), files(first)
+    second = merge([("7", 700), ("new", 1)])
+    assert norm_rows(second.collect()) == before - norm_rows([("7", 7)]) + norm_rows([("7", 700), ("new", 1)])
+    assert 0 < len(seen) < 501
+    assert 1 <= len(files(second) - old_files) <= 2 and len(old_files - files(second)) <= 2
+    assert norm_rows(first.collect()) == before
+    assert norm_rows(merge([]).collect()) == norm_rows(second.collect())
+    third = merge([(None, -2), ("7", 7)])
+    assert third.where("k IS NULL").collect() == [(None, -2)] and third.where("k = '7'").collect() == [("7", 7)]
+
+
 def test_both_cities_share_one_fact_table(spark, database, sf0001):
     from starmart.plans import jobs
 
