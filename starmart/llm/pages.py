@@ -1,11 +1,14 @@
 """The main text of web pages: what the markup says, and what their host's other pages repeat.
 
-Where a page marks its article, the article is taken whole: on real hosts many articles
-repeat others, so repetition says nothing about them.  Elsewhere the host decides.  The
-texts of its pages are read as one stream of words, and a run that another page of the
-host has as well is boilerplate.  In a suffix array of the stream, repeated runs are
-neighbours that agree on their first words.  It is built in parts that each hold the
-suffixes of equal first words, so no task needs a whole host.
+The texts of a host's pages are read as one stream of words.  In a suffix array of the
+stream, repeated runs are neighbours that agree on their first words.  It is built in parts
+that each hold the suffixes of equal first words, so no task needs a whole host.
+
+The array decides on every page.  Where no article is marked, a run that another page of the
+host has as well is boilerplate.  Marked articles often quote or repeat each other, so there
+only whole blocks are boilerplate that most articles of the host hold, such as a request to
+subscribe.  Such blocks are found by the suffixes that start at their beginning, at every
+eighth word from there, and eight words before their end.
 """
 
 from __future__ import annotations
@@ -22,10 +25,12 @@ from pyspark.sql import functions as F
 
 from starmart.llm.common import slices
 from starmart.llm.windows import batch_word_hashes, mixed, window_hashes
-from starmart.session import checkpointed
+from starmart.session import checkpointed, small_enough
 
 #: words of the shortest run that counts as repeated
 RUN_WORDS = 8
+#: articles that must hold a block, besides being most of their host's, before it counts as boilerplate
+FRAME_ARTICLES = 10
 #: covered places that are sent to every executor at most
 BROADCAST_PLACES = 5_000_000
 
@@ -165,37 +170,83 @@ def _host(url: str | None) -> str:
         return ""
 
 
+def _text_hash(windows: np.ndarray) -> int:
+    """One hash for a text's windows in their order."""
+    return int(np.bitwise_xor.reduce(mixed(windows + np.arange(len(windows), dtype=np.uint64))).view(np.int64)) if len(windows) else 0
+
+
+def _block_starts(lengths: list[int]) -> np.ndarray:
+    """Places of the runs that together cover each block of an article, given the blocks' words."""
+    ends = np.cumsum(lengths)
+    last = ends[-1] - RUN_WORDS if lengths else -1
+    if last < 0:
+        return np.empty(0, np.int64)
+    starts = [np.r_[end - own : end - RUN_WORDS + 1 : RUN_WORDS, end - own, end - RUN_WORDS] for own, end in zip(lengths, ends, strict=True)]
+    return np.unique(np.clip(np.concatenate(starts), 0, last))
+
+
+def _lists(parts: list[np.ndarray], kind: type) -> pa.ListArray:
+    offsets = np.concatenate([[0], np.cumsum([len(part) for part in parts])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts).astype(kind)))
+
+
 def _suffix_heads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per page its suffixes, each as a hash of the host and the suffix's first words.
 
-    Articles that their page marks are left out of the stream.
+    ``heads`` has those of the text around a marked article, or of the whole page if none is
+    marked; ``article_heads`` those that cover the marked article's blocks, with their places.
     """
     for batch in slices(batches):
-        streams, hosts, doubtful = [], [], []
+        streams, articles, lengths, hosts, doubtful = [], [], [], [], []
         for url, html in zip(batch["url"].to_pylist(), batch["html"].to_pylist(), strict=True):
             blocks, marked = page_blocks(html or "")
             streams.append(" ".join(text for text, place in blocks if place < 2).encode("utf-8", "surrogatepass"))
+            article = [text for text, place in blocks if place == 2]
+            articles.append(" ".join(article).encode("utf-8", "surrogatepass"))
+            lengths.append([text.count(" ") + 1 for text in article])
             hosts.append(_host(url).encode())
             doubtful.append(not marked)
-        words, counts = batch_word_hashes(streams)
-        names, found = batch_word_hashes([host or b"-" for host in hosts])
-        edges, heads, page = np.cumsum(counts)[:-1], [], []
-        for own, name in zip(np.split(words, edges), names, strict=True):
-            own = window_hashes(own, RUN_WORDS)
-            heads.append(mixed(own ^ name).view(np.int64))
-            # pages of equal text count as one
-            page.append(int(np.bitwise_xor.reduce(mixed(own + np.arange(len(own), dtype=np.uint64))).view(np.int64)) if len(own) else 0)
-        offsets = pa.array(np.concatenate([[0], np.cumsum([len(h) for h in heads])]).astype(np.int32))
-        arrays = [batch["key"], pa.array(page, pa.int64()), pa.array(doubtful), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(heads)))]
-        yield pa.RecordBatch.from_arrays(arrays, names=["key", "page", "doubtful", "heads"])
+        words, counts = batch_word_hashes(streams + articles)
+        names, _ = batch_word_hashes([host or b"-" for host in hosts])
+        windows = [window_hashes(own, RUN_WORDS) for own in np.split(words, np.cumsum(counts)[:-1])]
+        around, inside = windows[: len(streams)], windows[len(streams) :]
+        starts = [_block_starts(own) for own in lengths]
+        columns = {
+            "key": batch["key"],
+            # pages of equal text count as one, and so do articles
+            "page": pa.array(map(_text_hash, around), pa.int64()),
+            "article": pa.array(map(_text_hash, inside), pa.int64()),
+            "host": pa.array(names.view(np.int64)),
+            "doubtful": pa.array(doubtful),
+            "heads": _lists([mixed(own ^ name).view(np.int64) for own, name in zip(around, names, strict=True)], np.int64),
+            "starts": _lists(starts, np.int32),
+            "article_heads": _lists([mixed(own[at] ^ name).view(np.int64) for own, at, name in zip(inside, starts, names, strict=True)], np.int64),
+        }
+        yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+
+HEADS_SCHEMA = (
+    "key binary, page long, article long, host long, doubtful boolean, heads array<long>, starts array<int>, article_heads array<long>"
+)
+
+
+def _common_in_articles(found: DataFrame) -> DataFrame:
+    """``(head)`` of the runs that most marked articles of their host hold."""
+    articles = found.where(F.size("article_heads") > 0)
+    hosts = articles.groupBy("host").agg(F.count_distinct("article").alias("articles")).where(F.col("articles") >= FRAME_ARTICLES)
+    heads = articles.select("host", "article", F.explode("article_heads").alias("head"))
+    held = heads.groupBy("host", "head").agg(F.count_distinct("article").alias("holding")).where(F.col("holding") >= FRAME_ARTICLES)
+    return held.join(hosts, "host").where("2 * holding > articles").select("head").distinct()
 
 
 def repeated_runs(rows: DataFrame) -> DataFrame:
-    """``(key, starts)``: where runs start in a page's words that another page of its host has too.
+    """``(key, starts)``: where boilerplate runs start in a page's words.
 
-    Only pages without a marked article are listed, but all pages tell what is repeated.
+    In pages without a marked article these are the runs that another page of the host has
+    too, and in marked articles those that most articles of the host hold.  Places count from
+    the start of the page or of the marked article.
     """
-    found = checkpointed(rows.mapInArrow(_suffix_heads, "key binary, page long, doubtful boolean, heads array<long>"))
+    found = checkpointed(rows.mapInArrow(_suffix_heads, HEADS_SCHEMA))
     shared = (
         found.select("page", "doubtful", F.explode("heads").alias("head"))
         .groupBy("head")
@@ -204,32 +255,46 @@ def repeated_runs(rows: DataFrame) -> DataFrame:
         .select("head")
     )
     asked = found.where("doubtful").dropDuplicates(["key"]).select("key", F.posexplode("heads").alias("start", "head"))
-    return asked.join(shared, "head").groupBy("key").agg(F.collect_list("start").alias("starts"))
+    common = checkpointed(_common_in_articles(found))
+    if small_enough(common, BROADCAST_PLACES):
+        common = F.broadcast(common)
+    inside = found.select("key", F.explode(F.arrays_zip("starts", "article_heads")).alias("at")).select(
+        "key", F.col("at.starts").alias("start"), F.col("at.article_heads").alias("head")
+    )
+    runs = asked.join(shared, "head").unionByName(inside.join(common, "head"))
+    return runs.groupBy("key").agg(F.collect_set("start").alias("starts"))
 
 
 def _main_text(html: str | None, starts: list[int] | None) -> str:
+    """The page's article, without the boilerplate runs that begin at ``starts``."""
     blocks, marked = page_blocks(html or "")
-    if marked or not starts:
-        return "\n\n".join(text for text, place in blocks if place == (2 if marked else 1))
+    if marked:
+        blocks = [(text, place) for text, place in blocks if place == 2]
+    if not starts:
+        return "\n\n".join(text for text, place in blocks if place)
     words = [text.split(" ") for text, _ in blocks]
     edges = np.cumsum([0, *map(len, words)])
     covered = np.zeros(edges[-1], bool)
     for start in starts:
         covered[start : start + RUN_WORDS] = True
-    left = [
-        " ".join(word for word, gone in zip(own, covered[first : first + len(own)], strict=True) if not gone)
-        for own, first, (_, place) in zip(words, edges, blocks, strict=False)
-        if place == 1
-    ]
+    left = []
+    for (text, place), own, first in zip(blocks, words, edges, strict=False):
+        gone = covered[first : first + len(own)]
+        if marked:
+            # an article loses whole blocks only
+            left.append("" if gone.all() else text)
+        elif place == 1:
+            left.append(" ".join(word for word, out in zip(own, gone, strict=True) if not out))
     return "\n\n".join(filter(None, left))
 
 
 def main_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``pages`` with ``text``, the page's main text, in place of the page itself.
 
-    A marked article is kept whole, without the menus, notices, forms, adverts and comments
-    in it.  Of other pages, runs of ``RUN_WORDS`` words or more that a page of other text on
-    the same host repeats are removed.  Character references are decoded, blanks in a block
+    Of a marked article all is kept but the menus, notices, forms, adverts and comments in it
+    and the blocks that most articles of the host hold, ``FRAME_ARTICLES`` at least.  Of other
+    pages, runs of ``RUN_WORDS`` words or more that a page of other text on the same host
+    repeats are removed.  Character references are decoded, blanks in a block
     become one, and blocks are joined by an empty line.  Null or empty pages have the empty
     text, pages without a host count as one host, and repeated rows as one page.  A column
     named ``text`` is replaced.

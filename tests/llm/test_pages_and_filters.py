@@ -73,6 +73,23 @@ def test_runs_that_a_host_repeats_are_removed(spark):
     assert pages.main_texts(table.limit(0)).count() == 0
 
 
+def test_blocks_that_most_articles_of_a_host_hold_are_removed(spark):
+    notice = "Read every new story first: our free letter comes each Monday morning"
+    quoted = "a sentence that some of the articles here quote from one another"
+    rows, expected = [], {}
+    for host in ("a.example", "b.example"):
+        for i in range(24):
+            own = [f"Title {i}", " ".join(f"{host[0]}{i}w{j}" for j in range(5 + i)), *[quoted] * (i < 11)]
+            # a block of the article ends with the notice's words, which stay there
+            own += [f"{i} {notice}"] * (i == 3)
+            held = host == "a.example" and i % 4 != 0
+            blocks = own[:2] + [notice, "Sign up"] * held + own[2:]
+            rows.append((len(rows), f"http://{host}/{i}", f"<nav>{notice}</nav><article><p>{'<p>'.join(blocks)}</article>"))
+            expected[rows[-1][0]] = "\n\n".join(own)
+    table = spark.createDataFrame(rows, "page_id int, url string, html string")
+    assert {r.page_id: r.text for r in pages.main_texts(table.repartition(3)).collect()} == expected
+
+
 # ---- conversation prefixes --------------------------------------------------
 
 
