@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions import mdy_date, mdy_or_fallback
+from starmart.operators.lookups import DEFAULT_MAX_BROADCAST_ROWS
 from starmart.plans.feeds import FEEDS, LA_FEED, NYC_FEED
+from starmart.session import small_enough
 from starmart.sources.delimited import classify, feed_of
 
 FEED_LINE_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp_ntz"
@@ -173,6 +175,13 @@ def mark_redeliveries(new: DataFrame, earlier_firsts: DataFrame) -> DataFrame:
     return new.join(matches, "file_name", "left")
 
 
+def first_delivered(lines: DataFrame, marked: DataFrame) -> DataFrame:
+    """The lines of files that ``marked`` does not name a duplicate; few names are sent to the lines."""
+    names = marked.where(F.col("duplicate_of").isNull()).select("file_name")
+    few = small_enough(names, DEFAULT_MAX_BROADCAST_ROWS)
+    return lines.join(F.broadcast(names) if few else names, "file_name", "left_semi")
+
+
 def skip_redelivered_stream(
     spark: SparkSession, landing: str, output: str, checkpoint: str, max_files_per_trigger: int = 1
 ) -> StreamingQuery:
@@ -189,8 +198,7 @@ def skip_redelivered_stream(
             )
             marked = mark_redeliveries(fresh, firsts).select(*cols).persist()
             write_batch(marked, deliveries, batch_id)
-            keep = marked.where(F.col("duplicate_of").isNull()).select("file_name")
-            _stage_batch(batch.join(keep, "file_name", "left_semi"), output, batch_id)
+            _stage_batch(first_delivered(batch, marked), output, batch_id)
             marked.unpersist()
         finally:
             batch.unpersist()

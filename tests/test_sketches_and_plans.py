@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import audits, jobs
 from starmart.plans.dimensions import victim_age
+from starmart.streaming.feeds import first_delivered
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -87,3 +88,16 @@ def test_preview_rows_are_table_rows(spark, odd):
     la = spark.read.parquet(f"{odd}/la_crime_reports.parquet")
     assert got.count() == 10
     assert got.exceptAll(la).count() == 0
+
+
+def test_first_deliveries_are_kept_without_a_shuffle_of_their_lines(spark):
+    lines = spark.createDataFrame([("a", "1"), ("a", "1"), ("b", "1"), ("c", "2")], "file_name string, line string")
+    marked = spark.createDataFrame([("a", None), ("b", "a"), ("c", None)], "file_name string, duplicate_of string")
+    # as for rows whose size Spark cannot tell
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = first_delivered(lines, marked)
+        assert "hashpartitioning" not in _plan(kept)
+        assert sorted(map(tuple, kept.collect())) == [("a", "1"), ("a", "1"), ("c", "2")]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
