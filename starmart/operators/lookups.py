@@ -95,6 +95,13 @@ def lookup(
     return joined.select(*df.columns, *taken)
 
 
+def lines_of_files(lines: DataFrame, files: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """The lines whose ``file_name`` is in ``files``; few names are sent to the lines, which then stay in place."""
+    names = files.select("file_name")
+    few = small_enough(names, max_broadcast_rows)
+    return lines.join(F.broadcast(names) if few else names, "file_name", "left_semi")
+
+
 def lowest_id_per(dim: DataFrame, level: str, id_col: str = "id") -> DataFrame:
     """One row per ``level`` value with the lowest id standing for the group."""
     return dim.groupBy(level).agg(F.min(id_col).alias(id_col))

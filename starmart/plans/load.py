@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import surrogate_key
-from starmart.operators.lookups import DEFAULT_MAX_BROADCAST_ROWS
+from starmart.operators.lookups import DEFAULT_MAX_BROADCAST_ROWS, lines_of_files
 from starmart.plans import dimensions, facts
 from starmart.plans.dimensions import ID_ORDER
 from starmart.plans.feeds import (
@@ -360,7 +360,7 @@ def finish_stopped_load(spark: SparkSession, lines: DataFrame, database: str) ->
             f"a load of {database} stopped in phase {load.phase}; pass lines that include its files, among them"
             f" {', '.join(row.file_name for row in missing)}"
         )
-    _run_phases(spark, lines.join(files, "file_name", "left_semi"), database, load)
+    _run_phases(spark, lines_of_files(lines, files), database, load)
     return True
 
 
@@ -417,7 +417,7 @@ def append_delivery(
     files = checkpointed(lines.select("file_name").distinct().join(done, "file_name", "left_anti"))
     if not files.isEmpty():
         load = start(spark, database, files, "append", "staging", load_id)
-        _run_phases(spark, lines.join(files, "file_name", "left_semi"), database, load)
+        _run_phases(spark, lines_of_files(lines, files), database, load)
     return row_counts(spark, database, STAR_TABLES)
 
 
@@ -444,8 +444,8 @@ def daily_load(spark: SparkSession, lines: DataFrame, database: str, run_date) -
     staged_rows``.  A second run for the same day loads nothing.
     """
     day, load_id = F.lit(run_date).cast("date"), uuid.uuid4().hex
-    window = files_received(lines, F.date_sub(day, 1), day).select("file_name")
-    append_delivery(spark, lines.join(window, "file_name", "left_semi"), database, all_lines=lines, load_id=load_id)
+    window = checkpointed(files_received(lines, F.date_sub(day, 1), day))
+    append_delivery(spark, lines_of_files(lines, window), database, all_lines=lines, load_id=load_id)
     loaded = read_table(spark, database, LOADED_FILES_TABLE).where(F.col(LOAD) == load_id)
     return loaded.select("file_name", "received_at", "staged_rows")
 

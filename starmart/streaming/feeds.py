@@ -28,9 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions import mdy_date, mdy_or_fallback
-from starmart.operators.lookups import DEFAULT_MAX_BROADCAST_ROWS
+from starmart.operators.lookups import lines_of_files
 from starmart.plans.feeds import FEEDS, LA_FEED, NYC_FEED
-from starmart.session import small_enough
 from starmart.sources.delimited import classify, feed_of
 
 FEED_LINE_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp_ntz"
@@ -176,10 +175,8 @@ def mark_redeliveries(new: DataFrame, earlier_firsts: DataFrame) -> DataFrame:
 
 
 def first_delivered(lines: DataFrame, marked: DataFrame) -> DataFrame:
-    """The lines of files that ``marked`` does not name a duplicate; few names are sent to the lines."""
-    names = marked.where(F.col("duplicate_of").isNull()).select("file_name")
-    few = small_enough(names, DEFAULT_MAX_BROADCAST_ROWS)
-    return lines.join(F.broadcast(names) if few else names, "file_name", "left_semi")
+    """The lines of files that ``marked`` does not name a duplicate."""
+    return lines_of_files(lines, marked.where(F.col("duplicate_of").isNull()))
 
 
 def skip_redelivered_stream(

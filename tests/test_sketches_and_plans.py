@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import audits, jobs
+from starmart.plans import audits, jobs, load
 from starmart.plans.dimensions import victim_age
 from starmart.streaming.feeds import first_delivered
 
@@ -101,3 +101,19 @@ def test_first_deliveries_are_kept_without_a_shuffle_of_their_lines(spark):
         assert sorted(map(tuple, kept.collect())) == [("a", "1"), ("a", "1"), ("c", "2")]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_new_files_are_loaded_without_a_shuffle_of_their_lines(spark, sf0001, monkeypatch):
+    taken = []
+    monkeypatch.setattr(load, "_run_phases", lambda spark, lines, *_: taken.append(lines))
+    lines = spark.read.parquet(f"{sf0001}/feed_lines.parquet")
+    # as for rows whose size Spark cannot tell
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        load.append_delivery(spark, lines, load.new_database(spark))
+        load.daily_load(spark, lines, load.new_database(spark), lines.agg(F.max("received_at")).first()[0])
+        everything, latest = taken
+        assert "hashpartitioning" not in _plan(everything) + _plan(latest)
+        assert everything.count() == lines.count() > latest.count() > 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
