@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import groupby, permutations
 
 import numpy as np
 import pytest
@@ -73,6 +73,36 @@ def test_runs_that_a_host_repeats_are_removed(spark):
     assert pages.main_texts(table.limit(0)).count() == 0
 
 
+def runs_in_suffix_array(texts: list[list[str]]) -> list[set[int]]:
+    """Places in each text that are in a run another text has too, by sorting all suffixes."""
+    suffixes = sorted((text[i:], page, i) for page, text in enumerate(texts) for i in range(len(text)))
+    covered = [set() for _ in texts]
+    for _, group in groupby((s for s in suffixes if len(s[0]) >= pages.RUN_WORDS), lambda s: s[0][: pages.RUN_WORDS]):
+        neighbours = list(group)
+        for _, page, i in neighbours:
+            if any(texts[other] != texts[page] for _, other, _ in neighbours):
+                covered[page].update(range(i, i + pages.RUN_WORDS))
+    return covered
+
+
+def test_repeated_runs_are_those_of_a_sorted_suffix_array(spark):
+    rng = np.random.default_rng(5)
+    rows, expected, found_runs = [], {}, 0
+    for host in range(12):
+        frames = [[f"f{w}" for w in rng.integers(0, 9, size)] for size in rng.integers(3, 25, 4)]
+        texts = []
+        for _ in range(rng.integers(2, 9)):
+            own = [frames[rng.integers(4)][rng.integers(3) :] if rng.random() < 0.6 else [f"w{rng.integers(10**6)}"] * 3 for _ in range(5)]
+            texts.append([word for part in own for word in part])
+        for text, gone in zip(texts, runs_in_suffix_array(texts), strict=True):
+            expected[len(rows)] = " ".join(word for i, word in enumerate(text) if i not in gone)
+            rows.append((len(rows), f"http://h{host}.example/{len(rows)}", " ".join(text)))
+            found_runs += bool(gone)
+    assert found_runs > 20
+    table = spark.createDataFrame(rows, "page_id int, url string, html string")
+    assert {r.page_id: r.text for r in pages.main_texts(table.repartition(5)).collect()} == expected
+
+
 def test_blocks_that_most_articles_of_a_host_hold_are_removed(spark):
     notice = "Read every new story first: our free letter comes each Monday morning"
     quoted = "a sentence that some of the articles here quote from one another"
