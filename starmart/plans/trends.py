near_repeat_incidents: shuffle the reports once by grid cell

Symptom: near_repeat_incidents shuffled 585 MB for 75 MB of reports, and read and parsed every report three times.
Evidence: Separate shuffles removed repeated rows (twice), merged rows of one point, and sent both sides of the join to their cells; one side was copied 2.7 times.
Fix: Each row goes to the cells that it touches within half the distance, 1.7 on average, and both sides of the comparison read that one shuffle. An existence join marks the incidents, so they need no second pass over the reports.
Effect: at 1 GB of input CPU 2098 -> 836 s, shuffle 6.06 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.30 GB, longest task 44 -> 20 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 11571 -> 4386 s, shuffle 37.36 -> 12.83 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 1.78 GB, longest task 81 -> 32 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 2064 -> 866 s, shuffle 6.00 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.30 GB, longest task 44 -> 23 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -95,43 +97,45 @@ def near_repeats(rows: DataFrame, km: float = 0.2, days: int = 14) -> DataFrame:
 
     ``rows`` has ``crime_location, crime_desc, incident_no, day, latitude, longitude``.  Two
     rows are near if they have other incident numbers, days at most ``days`` apart and points
-    at most ``km`` apart.  Rows of one description, day and point are first merged into one,
-    with the least and greatest number, which suffices to find another incident.  These are
-    then looked up in a grid of cells and periods, where one hit is enough.
+    at most ``km`` apart.  Every row is put in the cells and periods of a grid that it touches
+    within half of that reach, so two near rows share one.  The rows are shuffled by these once
+    and compared there, where one hit is enough.
     """
     kind = ["crime_location", "crime_desc"]
     step = math.degrees(km / EARTH_RADIUS_KM) * 1.001
     height, length = CELL_REACHES * step, CELL_REACHES * days + 1
-    rows = rows.dropna(subset=[*kind, "incident_no", "day", "latitude", "longitude"]).distinct()
-    spots = rows.groupBy(*kind, "day", "latitude", "longitude").agg(F.min("incident_no").alias("least"), F.max("incident_no").alias("most"))
     east, reach = F.col("longitude") + 180, _longitude_reach(F.col("band"), height, step)
     # a whole number of cells, so that they close at the 180th meridian
     cells = F.greatest(F.floor(360.0 / (CELL_REACHES * reach)), F.lit(1))
     number = F.datediff("day", F.lit("1970-01-01"))
 
-    def cell(place: Column) -> Column:
-        return F.floor(place * cells / 360.0)
+    def touched(place: Column, within: Column | float, size: Column | float) -> Column:
+        """Numbers of the cells of length ``size`` that are at most half of ``within`` from ``place``."""
+        return F.sequence(F.floor((place - within / 2) / size), F.floor((place + within / 2) / size))
 
+    cell = [*kind, "band", "cell", "period"]
     placed = (
-        rows.withColumn("band", F.floor(F.col("latitude") / height))
-        .withColumn("cell", F.pmod(cell(east), cells))
-        .withColumn("period", F.floor(number / length))
+        rows.dropna(subset=[*kind, "incident_no", "day", "latitude", "longitude"])
+        .withColumn("band", F.explode(touched(F.col("latitude"), step, height)))
+        .withColumn("cell", F.explode(F.array_distinct(F.transform(touched(east, reach, 360.0 / cells), lambda c: F.pmod(c, cells)))))
+        .withColumn("period", F.explode(touched(number, days, length)))
+        .repartition(*cell)
     )
-    beside = F.transform(F.sequence(cell(east - reach), cell(east + reach)), lambda c: F.pmod(c, cells))
-    around = (
-        spots.withColumn("band", F.explode(F.sequence(F.floor((F.col("latitude") - step) / height), F.floor((F.col("latitude") + step) / height))))
-        .withColumn("cell", F.explode(F.array_distinct(beside)))
-        .withColumn("period", F.explode(F.sequence(F.floor((number - days) / length), F.floor((number + days) / length))))
-    )
-    a, b = placed.alias("a"), around.alias("b")
-    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in (*kind, "band", "cell", "period")]
-    other = (F.col("a.incident_no") != F.col("b.least")) | (F.col("a.incident_no") != F.col("b.most"))
-    close = F.abs(F.datediff("a.day", "b.day")) <= days
-    distance = haversine_km(F.col("a.latitude"), F.col("a.longitude"), F.col("b.latitude"), F.col("b.longitude"))
-    near = a.join(b, [*same, other, close, distance <= km + 1e-9], "left_semi").select(*kind, "incident_no")
-    marked = rows.select(*kind, "incident_no", F.lit(0).alias("near")).unionByName(near.withColumn("near", F.lit(1)))
+    # of many incidents on one day and point, two suffice to find another one
+    spot = Window.partitionBy(*cell, "day", "latitude", "longitude").orderBy("incident_no")
+    between = F.lag("incident_no").over(spot).isNotNull() & F.lead("incident_no").over(spot).isNotNull()
+    others = placed.withColumn("between", between).where(~F.col("between"))
+
+    def own(name: str) -> Column:
+        return F.col(f"a.{name}").outer()
+
+    close = F.abs(F.datediff(own("day"), "b.day")) <= days
+    distance = haversine_km(own("latitude"), own("longitude"), F.col("b.latitude"), F.col("b.longitude"))
+    same = reduce(and_, [F.col(f"b.{c}") == own(c) for c in cell])
+    near = others.alias("b").where(same & (F.col("b.incident_no") != own("incident_no")) & close & (distance <= km + 1e-9))
     return (
-        marked.groupBy(*kind, "incident_no")
+        placed.alias("a").select(*kind, "incident_no", near.exists().cast("int").alias("near"))
+        .groupBy(*kind, "incident_no")
         .agg(F.max("near").alias("near"))
         .groupBy(*kind)
         .agg(F.count(F.lit(1)).alias("incidents"), F.sum("near").alias("near_repeats"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -71,12 +72,38 @@ def test_near_repeats_equal_a_comparison_of_all_pairs(spark):
         for b in whole:
             if a[:2] == b[:2] and a[2] != b[2] and abs((a[3] - b[3]).days) <= 14 and _km(a[4:], b[4:]) <= 0.2 + 1e-9:
                 near[a[:2]].add(a[2])
-    layout = "crime_location string, crime_desc string, incident_no string, day date, latitude double, longitude double"
-    found = trends.near_repeats(spark.createDataFrame(rows, layout).repartition(3))
+    found = trends.near_repeats(spark.createDataFrame(rows, NEAR_LAYOUT).repartition(3))
     assert {tuple(r)[:2]: tuple(r)[2:] for r in found.collect()} == {k: (len(v), len(near[k])) for k, v in numbers.items()}
     assert any(near.values())
 
 
+NEAR_LAYOUT = "crime_location string, crime_desc string, incident_no string, day date, latitude double, longitude double"
+
+
+def test_near_repeats_of_odd_rows(spark):
+    day, here = dt.date(2015, 1, 1), (34.0, -118.2)
+    rows = [("LAX", "crowd", str(number), day, *here) for number in range(9)]
+    # repeated lines, and one incident at two points, have no other incident near
+    rows += [("LAX", "alone", "1", day, *here)] * 3 + [("LAX", "alone", "1", day, 34.0001, -118.2)]
+    rows += [("LAX", "", "", day, 0.0, 10.0), ("LAX", "", "1", day, -0.0, 10.0)]
+    # left out, as a value is missing
+    rows += [("LAX", None, "1", day, *here), ("LAX", "alone", None, day, *here), ("LAX", "alone", "2", day, None, -118.2)]
+    found = trends.near_repeats(spark.createDataFrame(rows, NEAR_LAYOUT)).collect()
+    assert sorted(map(tuple, found)) == [("LAX", "", 2, 2), ("LAX", "alone", 1, 0), ("LAX", "crowd", 9, 9)]
+    assert trends.near_repeats(spark.createDataFrame([], NEAR_LAYOUT)).collect() == []
+
+
+def test_near_repeats_read_and_shuffle_the_rows_once(spark, scratch):
+    rows = [("LAX", "p", str(number), dt.date(2015, 1, 1), 34.0, -118.2) for number in range(9)]
+    spark.createDataFrame(rows, NEAR_LAYOUT).write.parquet(f"{scratch}/rows")
+    found = trends.near_repeats(spark.read.parquet(f"{scratch}/rows"))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1, plan
+    # by cell, by incident and by description
+    assert len(re.findall(r"- Exchange ", plan)) == 3, plan
+
+
 def test_crime_types_have_common_names(spark):
     texts = ["VEHICLE STOLEN", "theft,grand of car", "THEFT,PETTY FROM STORE", "SEXUAL ASSAULT, FORCED", "TRESPASS", None]
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
