@@ -55,8 +55,13 @@ def load_star_stream(
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         session, load_id = batch.sparkSession, _load_id(checkpoint, batch_id)
-        append_delivery(session, batch, database, load_id=load_id)
-        west, east = (classify(batch, fmt).where("reason IS NULL") for fmt in (LA_FEED, NYC_FEED))
-        append_incident_lines(session, west, east, descent_codes, database, load_id)
+        # every phase of the load reads the lines, and the landed files are read for the first one only
+        batch = batch.persist()
+        try:
+            append_delivery(session, batch, database, load_id=load_id)
+            west, east = (classify(batch, fmt).where("reason IS NULL") for fmt in (LA_FEED, NYC_FEED))
+            append_incident_lines(session, west, east, descent_codes, database, load_id)
+        finally:
+            batch.unpersist()
 
     return run_batches(feed_line_stream(spark, landing, max_files_per_trigger), handler, checkpoint)
