stream_skip_redelivered: parse and compare delivered files once

Symptom: stream_skip_redelivered parsed every line twice, summed up each file in two passes and kept two copies of a batch's lines in memory.
Evidence: The event log shows 209 stages for 38,133 lines. Staged rows and set-aside lines each parsed their input, and files were joined with all earlier ones of equal content, so many equal files made pairs of all of them.
Fix: Parsed lines are kept while a batch is staged and replace the second copy of the lines. One aggregate sums up a file, and files are compared with the first file of each content only.
Effect: at 1 GB of input CPU 785 -> 667 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 32.18 -> 19.26 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 135 -> 68 MB; at 6 GB of input CPU 2704 -> 1488 s, shuffle 2.89 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 192.87 -> 114.56 GB, longest task 47 -> 16 s, peak JVM execution memory of a task 135 -> 68 MB; with hot keys, at 1 GB of input CPU 796 -> 699 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 32.37 -> 19.15 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 135 -> 67 MB.

@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions import mdy_date, mdy_or_fallback
 from starmart.operators.lookups import lines_of_files
 from starmart.plans.feeds import FEEDS, LA_FEED, NYC_FEED
+from starmart.plans.load import parse_feeds
 from starmart.sources.delimited import classify, feed_of
 
 FEED_LINE_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp_ntz"
@@ -90,13 +91,13 @@ def _staged_schema(fmt) -> str:
 
 
 def _stage_batch(batch: DataFrame, output: str, batch_id: int, feeds=FEEDS) -> None:
-    batch = batch.persist()
+    files = batch.select("file_name", feed_of("file_name").alias("feed"), "received_at").distinct()
+    write_batch(files, f"{output}/files", batch_id)
+    # parsed once; both the staged rows and the set-aside lines come from it
+    parsed, rejects = parse_feeds(batch, feeds), None
     try:
-        files = batch.select("file_name", feed_of("file_name").alias("feed"), "received_at").distinct()
-        write_batch(files, f"{output}/files", batch_id)
-        rejects = None
         for fmt in feeds:
-            rows = classify(batch, fmt)
+            rows = parsed[fmt.feed]
             good = rows.where(F.col("reason").isNull()).select(
                 *[n for n, _ in fmt.columns], "file_name", "line_no"
             )
@@ -107,7 +108,8 @@ def _stage_batch(batch: DataFrame, output: str, batch_id: int, feeds=FEEDS) -> N
             rejects = bad if rejects is None else rejects.unionByName(bad)
         write_batch(rejects, f"{output}/rejects", batch_id)
     finally:
-        batch.unpersist()
+        for rows in parsed.values():
+            rows.unpersist()
 
 
 # ---- re-delivered files -----------------------------------------------------
@@ -127,7 +129,6 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
     gathered in one.  Two files with equal count and sums hold the same
     lines in the same order, barring a 128-bit hash collision.
     """
-    data = lines.where(F.col("line_no") > 1)
     a = F.xxhash64(F.col("line_no"), F.col("line"))
     b = F.xxhash64(F.col("line"), F.col("line_no"), F.lit("order"))
     mask = F.lit(0xFFFFFFFF).cast("long")
@@ -137,17 +138,15 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
         "h3": F.col("_b").bitwiseAND(mask),
         "h4": F.shiftrightunsigned(F.col("_b"), 32),
     }
-    hashed = data.select("file_name", a.alias("_a"), b.alias("_b"))
+    # lines without a file name are no file's data
+    data = (F.col("line_no") > 1) & F.col("file_name").isNotNull()
+    hashed = lines.select("file_name", "received_at", F.when(data, a).alias("_a"), F.when(data, b).alias("_b"))
     sums = hashed.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"), *[F.sum(e).cast("long").alias(k) for k, e in parts.items()]
-    )
-    files = lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
-    return files.join(sums, "file_name", "left").select(
-        "file_name",
-        feed_of("file_name").alias("feed"),
-        "received_at",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("lines", "h1", "h2", "h3", "h4")],
+        F.min("received_at").alias("received_at"),
+        F.count("_a").alias("lines"),
+        *[F.coalesce(F.sum(e), F.lit(0)).cast("long").alias(k) for k, e in parts.items()],
     )
+    return sums.select("file_name", feed_of("file_name").alias("feed"), "received_at", "lines", *parts)
 
 
 def mark_redeliveries(new: DataFrame, earlier_firsts: DataFrame) -> DataFrame:
@@ -157,21 +156,14 @@ def mark_redeliveries(new: DataFrame, earlier_firsts: DataFrame) -> DataFrame:
     among first deliveries already recorded and the new files themselves.
     """
     sig = ["feed", "lines", "h1", "h2", "h3", "h4"]
+    arrival = F.struct("received_at", "file_name")
     pool = earlier_firsts.select("file_name", "received_at", *sig).unionByName(
         new.select("file_name", "received_at", *sig)
     )
-    o = pool.select(*[F.col(c).alias(f"o_{c}") for c in ["file_name", "received_at", *sig]])
-    cond = [new[c] == o[f"o_{c}"] for c in sig]
-    earlier = (new["received_at"] > o["o_received_at"]) | (
-        (new["received_at"] == o["o_received_at"]) & (new["file_name"] > o["o_file_name"])
-    )
-    matches = (
-        new.join(o, cond + [earlier], "inner")
-        .groupBy(new["file_name"])
-        .agg(F.min(F.struct("o_received_at", "o_file_name")).alias("_first"))
-        .select("file_name", F.col("_first.o_file_name").alias("duplicate_of"))
-    )
-    return new.join(matches, "file_name", "left")
+    # one row for each content, however many files have it
+    first = pool.dropna(subset=["received_at", "file_name"]).groupBy(*sig).agg(F.min(arrival).alias("_first"))
+    duplicate_of = F.when(F.col("_first") < arrival, F.col("_first.file_name"))
+    return new.join(first, sig, "left").select(*new.columns, duplicate_of.alias("duplicate_of"))
 
 
 def first_delivered(lines: DataFrame, marked: DataFrame) -> DataFrame:
